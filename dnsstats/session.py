@@ -62,3 +62,16 @@ def _join(base: str, name: str) -> str:
     if "://" in base:
         return base.rstrip("/") + "/" + name
     return os.path.join(base, name)
+
+
+def checkpointed(df):
+    """``df`` computed once and saved to the shared checkpoint folder, with
+    its lineage cut.
+
+    Used where a result feeds several branches of a plan and recomputing it
+    would repeat expensive work (a Python stage is never shared between
+    branches by Spark's exchange reuse).  The saved copy is reliable storage,
+    so losing an executor afterwards does not lose it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
