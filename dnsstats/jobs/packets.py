@@ -443,6 +443,30 @@ SELECT a.window_start, a.suffix, a.entropy, b.entropy AS previous, a.entropy - b
 FROM ent a LEFT JOIN ent b ON a.suffix = b.suffix AND b.window_start = a.window_start - INTERVAL 1 HOUR"""
 
 
+def suffix_entropy_by_qtype(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
+    """Suffix entropy and eligible packets per DNS query type."""
+    return E.conditional_entropy(_packets(spark, folder), k, by=["dns_qtype"], with_packets=True)
+
+
+SUFFIX_ENTROPY_BY_QTYPE_SQL = f"""WITH {_ELIGIBLE_SQL},
+counts AS (SELECT dns_qtype, suffix, fqdn, count(*) AS n FROM eligible GROUP BY ALL),
+ent AS ({_entropy_sql("counts", "dns_qtype, suffix")})
+SELECT dns_qtype, suffix, packets, entropy FROM ent"""
+
+
+def long_label_suffixes(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
+    """Per suffix: packets, distinct names, mean first-label and longest label length."""
+    return C.label_length_profile(_packets(spark, folder), k)
+
+
+LONG_LABEL_SUFFIXES_SQL = f"""WITH {_ELIGIBLE_SQL},
+names AS (SELECT suffix, fqdn, count(*) AS n FROM eligible GROUP BY ALL)
+SELECT suffix, CAST(sum(n) AS BIGINT) AS packets, CAST(count(*) AS BIGINT) AS names,
+       avg(length(split_part(fqdn, '.', 1))) AS mean_first_label,
+       CAST(max(list_max(list_transform(string_split(fqdn, '.'), lambda x: length(x)))) AS INTEGER) AS max_label
+FROM names GROUP BY suffix"""
+
+
 # --- Levels --------------------------------------------------------------------
 
 def conditional_entropy_all_levels(spark: SparkSession, folder: str) -> DataFrame:

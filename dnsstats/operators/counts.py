@@ -124,3 +124,21 @@ def source_name_counts(
     if drop_null:
         pairs = pairs.where(F.col(name_col).isNotNull())
     return pairs.groupBy(src_col, name_col).agg(F.count(F.lit(1)).alias("pair_count"))
+
+
+def label_length_profile(df: DataFrame, k: int, name_col: str = NAME) -> DataFrame:
+    """Per level-``k`` suffix: eligible packets, distinct canonical names, the
+    mean length of the leftmost label over those names and the longest label.
+
+    Tunnelled data rides in long, random leftmost labels, so these sit next
+    to the suffix entropy as a second signal.  Lengths are in characters.
+    """
+    per_name = name_suffix_counts(df, k, name_col)
+    first = F.length(F.substring_index(F.col("fqdn"), ".", 1))
+    longest = F.array_max(F.transform(F.split(F.col("fqdn"), r"\.", -1), lambda x: F.length(x)))
+    return per_name.groupBy("suffix").agg(
+        F.sum("name_count").cast("bigint").alias("packets"),
+        F.count(F.lit(1)).alias("names"),
+        F.avg(first).alias("mean_first_label"),
+        F.max(longest).cast("int").alias("max_label"),
+    )
