@@ -28,7 +28,7 @@ MAGIC = {
 }
 
 # File extensions decompressed before reading, and the codec each names.
-CODECS = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "zlib"}
+CODECS = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "zlib", ".zst": "zstd"}
 
 # Extensions of codecs that use their own block framing; files named so are
 # rejected by name, whatever their bytes.
@@ -41,6 +41,13 @@ CHUNK = 1 << 20
 MAX_RECORD = 1 << 28
 
 
+try:
+    from zstandard import ZstdError as _ZstdError
+except ImportError:
+    class _ZstdError(Exception):
+        """Stands in when the zstandard module is absent."""
+
+
 class BadCapture(Exception):
     """A capture file that cannot be read; ``status`` says why."""
 
@@ -102,9 +109,11 @@ def _decompressed(raw: Iterable[bytes], codec: str, state: _Stream) -> Iterator[
             return zlib.decompressobj(16 + zlib.MAX_WBITS)
         if codec == "bzip2":
             return bz2.BZ2Decompressor()
+        if codec == "zstd":
+            return _zstd_decompressor()
         return zlib.decompressobj()
 
-    magic = {"gzip": b"\x1f\x8b", "bzip2": b"BZh"}.get(codec)
+    magic = {"gzip": b"\x1f\x8b", "bzip2": b"BZh", "zstd": b"\x28\xb5\x2f\xfd"}.get(codec)
     d = new()
     done = False
     try:
@@ -125,12 +134,20 @@ def _decompressed(raw: Iterable[bytes], codec: str, state: _Stream) -> Iterator[
                     data = b""
             if done:
                 break
-    except (zlib.error, OSError, ValueError, EOFError) as exc:
+    except (zlib.error, OSError, ValueError, EOFError, _ZstdError) as exc:
         raise BadCapture("bad_format", f"invalid {codec} data ({exc})") from None
     if not done and not d.eof:
         state.cut = True
 
 
+def _zstd_decompressor():
+    try:
+        import zstandard
+    except ImportError:
+        raise BadCapture("unsupported_codec", "the zstandard module is not installed") from None
+    return zstandard.ZstdDecompressor().decompressobj()
+
+
 def _chunks_of(data: bytes) -> Iterator[bytes]:
     view = memoryview(data)
     for i in range(0, len(view), CHUNK):
