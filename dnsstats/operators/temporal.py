@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnsstats.functions.time import HOUR, floor_time
@@ -33,16 +33,16 @@ def entropy_change(windowed: DataFrame, seconds: int = HOUR) -> DataFrame:
     """Each ``(window_start, suffix)`` with the suffix's entropy in the bucket
     just before (``previous``, null if it had none) and ``delta``.
 
-    The previous bucket is found with an equi-join on ``(suffix, start -
-    seconds)``, so a gap of several buckets correctly gives null rather than
-    the last bucket seen.
+    A window over each suffix's buckets in time order gives the preceding
+    bucket; its value counts only if that bucket is exactly ``seconds``
+    earlier, so a gap gives null.  A suffix has at most one row per bucket,
+    so the rows one task sorts are bounded by the time span covered, not by
+    the traffic, and the input is read once.
     """
-    prev = windowed.select(
-        "suffix",
-        (F.col("window_start") + F.make_dt_interval(secs=F.lit(seconds))).alias("window_start"),
-        F.col("entropy").alias("previous"),
-    )
-    joined = windowed.select("window_start", "suffix", "entropy").join(prev, ["window_start", "suffix"], "left")
-    return joined.select(
-        "window_start", "suffix", "entropy", "previous", (F.col("entropy") - F.col("previous")).alias("delta")
-    )
+    w = Window.partitionBy("suffix").orderBy("window_start")
+    prev_start = F.lag("window_start").over(w)
+    prev_entropy = F.lag("entropy").over(w)
+    adjacent = prev_start == F.col("window_start") - F.make_dt_interval(secs=F.lit(seconds))
+    previous = F.when(adjacent, prev_entropy)
+    out = windowed.select("window_start", "suffix", "entropy", previous.alias("previous"))
+    return out.withColumn("delta", F.col("entropy") - F.col("previous"))
