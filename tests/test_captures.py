@@ -163,6 +163,8 @@ def test_bad_files(spark):
         "junk.pcap.gz": ("bad_format", 0),
         "empty.pcap": ("empty", 0),
     }
+    with pytest.raises(Exception, match="magic.pcap"):
+        CAP.inspect_files(df.where("path = 'magic.pcap'"), on_bad_file="error").collect()
     skipped = CAP.scan_frames(df, on_bad_file="skip").groupBy("path").count().collect()
     assert {r.path: r["count"] for r in skipped} == {"ok.pcap": 2, "cut.pcap": 1, "short.pcap.gz": 1}
     with pytest.raises(Exception, match="magic.pcap|ng.pcapng|lz4|snappy|junk|empty"):

@@ -48,6 +48,8 @@ def test_full_ingest(spark, scratch):
     assert table.where(F.col("dns_qname").isNull()).count() == 0
     bad = {r.path: r.status for r in I.quarantine(spark, root).collect()}
     assert bad == {"s2/d.pcap.lz4": "unsupported_codec", "s2/e.pcap": "bad_format"}
+    written = {r.path: r.reason for r in spark.read.parquet(root + "/quarantine").collect()}
+    assert set(written) == set(bad) and all(written.values())
     expected = spark_pdf(CAP.read_packets(files, on_bad_file="skip").select(*I.PACKET_TABLE_COLUMNS))
     assert_same_rows(spark_pdf(table), expected)
 
