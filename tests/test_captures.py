@@ -182,3 +182,41 @@ def test_latest_delivery_wins(spark):
     assert len(got) == 2
     flags = {r.file_id: r.superseded for r in CAP.superseded_flags(df).collect()}
     assert flags == {1: True, 2: False}
+
+
+def test_validation_and_summary_match_a_direct_read(spark, data_root):
+    from dnsstats.jobs import captures as J
+
+    folder = os.path.join(data_root, "sf0.01")
+    rows = spark.read.parquet(os.path.join(folder, "capture_files.parquet")).collect()
+    expected = {}
+    for r in rows:
+        content = r.content or b""
+        first = last = None
+        cut = 0
+        if not content:
+            status, records = "empty", 0
+        else:
+            try:
+                reader = pcap.CaptureReader.from_bytes(r.path, content)
+                recs = list(reader.records())
+                status, records = reader.status, len(recs)
+                cut = sum(1 for _, orig, frame in recs if len(frame) < orig)
+                if recs:
+                    first, last = min(t for t, _, _ in recs), max(t for t, _, _ in recs)
+            except pcap.BadCapture as exc:
+                status, records = exc.status, 0
+        later = [o for o in rows if o.path == r.path and (o.modification_time, o.file_id) > (r.modification_time, r.file_id)]
+        expected[r.file_id] = (status, records, bool(later), cut, first, last)
+    got = {v.file_id: v for v in J.capture_file_validation(spark, folder).collect()}
+    assert got.keys() == expected.keys()
+    for fid, (status, records, superseded, _, _, _) in expected.items():
+        assert (got[fid].status, got[fid].records, got[fid].superseded) == (status, records, superseded)
+    summary = {v.file_id: v for v in J.capture_file_summary(spark, folder).collect()}
+    assert summary.keys() == {f for f, e in expected.items() if e[0] in ("ok", "truncated")}
+    epoch = datetime.datetime(1970, 1, 1)
+    for fid, s in summary.items():
+        _, records, _, cut, first, last = expected[fid]
+        assert (s.records, s.cut_records) == (records, cut)
+        to_micros = lambda ts: None if ts is None else round((ts - epoch).total_seconds() * 1_000_000)
+        assert (to_micros(s.first_ts), to_micros(s.last_ts)) == (first, last)
