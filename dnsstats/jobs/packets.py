@@ -351,6 +351,31 @@ SELECT CAST(rank AS INTEGER) AS rank, src, packets, entropy FROM (
 WHERE rank <= {TOP}"""
 
 
+def name_entropy_by_source_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source network: packets, distinct sources and names, name entropy."""
+    return E.source_prefix_entropy(_packets(spark, folder))
+
+
+NAME_ENTROPY_BY_SOURCE_PREFIX_SQL = f"""WITH named AS (
+  SELECT src, dns_qname, split_part(src, '::', 1) AS l, split_part(src, '::', 2) AS r
+  FROM dns_packets WHERE src IS NOT NULL AND dns_qname IS NOT NULL),
+parts AS (
+  SELECT *, CASE WHEN l = '' THEN []::VARCHAR[] ELSE string_split(l, ':') END AS lg,
+            CASE WHEN r = '' THEN []::VARCHAR[] ELSE string_split(r, ':') END AS rg FROM named),
+prefixed AS (
+  SELECT src, dns_qname,
+         CASE WHEN position(':' IN src) = 0
+              THEN split_part(src, '.', 1) || '.' || split_part(src, '.', 2) || '.' || split_part(src, '.', 3) || '.0/24'
+              ELSE array_to_string((CASE WHEN position('::' IN src) > 0
+                     THEN list_concat(list_concat(lg, list_transform(range(greatest(8 - len(lg) - len(rg), 0)), lambda x: '0')), rg)
+                     ELSE string_split(src, ':') END)[1:3], ':') || '::/48' END AS src_prefix
+  FROM parts),
+counts AS (SELECT src_prefix, dns_qname, count(*) AS n FROM prefixed GROUP BY ALL),
+ent AS ({_entropy_sql("counts", "src_prefix")}),
+srcs AS (SELECT src_prefix, CAST(count(DISTINCT src) AS BIGINT) AS sources FROM prefixed GROUP BY ALL)
+SELECT ent.src_prefix, packets, sources, names, entropy FROM ent JOIN srcs USING (src_prefix)"""
+
+
 # --- Per sensor, site and hour -------------------------------------------------
 
 def fqdn_entropy_by_sensor(spark: SparkSession, folder: str) -> DataFrame:

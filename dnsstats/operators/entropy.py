@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsstats.functions import entropy as E
+from dnsstats.functions.addresses import source_prefix
 from dnsstats.functions import names as N
 from dnsstats.operators import counts as C
 
@@ -192,3 +193,26 @@ def source_name_mutual_information(df: DataFrame, src_col: str = "src", name_col
         h_src.alias("h_src"),
         "h_joint",
     ).withColumn("mutual_information", F.col("h_name") + F.col("h_src") - F.col("h_joint"))
+
+
+def source_prefix_entropy(df: DataFrame, src_col: str = "src", name_col: str = NAME) -> DataFrame:
+    """Per source network (IPv4 /24, IPv6 /48): packets, distinct sources,
+    distinct names and the entropy of the names asked from it.
+
+    Counts per (network, source, name) are computed once; the name
+    distribution and the distinct sources are both aggregated from them.
+    """
+    base = (
+        df.where(F.col(src_col).isNotNull() & F.col(name_col).isNotNull())
+        .groupBy(source_prefix(F.col(src_col)).alias("src_prefix"), src_col, name_col)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    names = base.groupBy("src_prefix", name_col).agg(F.sum("n").alias("n")).groupBy("src_prefix").agg(
+        F.sum("n").cast("bigint").alias("packets"),
+        F.count(F.lit(1)).alias("names"),
+        E.entropy_of("n").alias("entropy"),
+    )
+    sources = base.groupBy("src_prefix", src_col).agg(F.lit(1).alias("one")).groupBy("src_prefix").agg(
+        F.count(F.lit(1)).alias("sources")
+    )
+    return names.join(sources, "src_prefix", "inner").select("src_prefix", "packets", "sources", "names", "entropy")

@@ -67,3 +67,13 @@ def test_label_arrays(spark):
     df = spark.createDataFrame([(["a", "b", "c"],), (["", "x", "y"],)], "labels array<string>")
     rows = df.select(N.label_array_name("labels").alias("n"), N.label_array_suffix("labels", 2).alias("s")).collect()
     assert [(r.n, r.s) for r in rows] == [("a.b.c", "b.c"), (".x.y", "x.y")]
+
+
+def test_source_prefix(spark):
+    from dnsstats.functions.addresses import source_prefix
+
+    addrs = ["10.20.0.53", "2001:db8::1", "fd12:3456:789a:4898::1512", "::1", "2001:db8:1:2:3:4:5:6", None]
+    rows = spark.createDataFrame([(a,) for a in addrs], "src string").select(source_prefix("src").alias("p")).collect()
+    assert [r.p for r in rows] == [
+        "10.20.0.0/24", "2001:db8:0::/48", "fd12:3456:789a::/48", "0:0:0::/48", "2001:db8:1::/48", None,
+    ]
