@@ -310,9 +310,11 @@ def global_sketched_entropy(df: DataFrame, item: Column, **kw) -> DataFrame:
 def _misra_gries_task(col: str, counters: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = pd.Series(dtype=np.int64)
+        rows = 0
         for batch in batches:
             if batch.num_rows == 0:
                 continue
+            rows += batch.num_rows
             counts = batch.column(0).to_pandas().value_counts()
             summary = summary.add(counts, fill_value=0).astype(np.int64)
             if len(summary) > counters:
@@ -320,8 +322,12 @@ def _misra_gries_task(col: str, counters: int):
                 summary = summary - cut
                 summary = summary[summary > 0]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(summary.index.tolist(), type=pa.string()), pa.array(summary.to_numpy(), type=pa.int64())],
-            names=[col, "c"],
+            [
+                pa.array(["m"] * len(summary) + ["t"]),
+                pa.array(summary.index.tolist() + [None], type=pa.string()),
+                pa.array(summary.to_numpy().tolist() + [rows], type=pa.int64()),
+            ],
+            names=["kind", col, "c"],
         )
 
     return run
@@ -334,15 +340,21 @@ def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, counters: int =
     Every estimate undercounts by at most ``N / (counters + 1)``.  An item
     is reported when its estimate reaches ``share * N`` minus that bound, so
     no item with ``share * N`` rows is missed, and an item with fewer than
-    ``share * N - 2 N / (counters + 1)`` rows is never reported.
+    ``share * N - 2 N / (counters + 1)`` rows is never reported.  Each task
+    sends at most ``counters`` counters and its row total; the input is read
+    once and the small merged summaries are checkpointed.
     """
     ship_library()
     if counters < 1:
         raise ValueError("counters must be positive")
     named = df.select(col).where(F.col(col).isNotNull())
-    summaries = named.mapInArrow(_misra_gries_task(col, counters), f"{col} string, c bigint")
-    estimates = summaries.groupBy(col).agg(F.sum("c").alias("name_count"))
-    total = named.agg(F.count(F.lit(1))).scalar()
+    summaries = checkpointed(
+        named.mapInArrow(_misra_gries_task(col, counters), f"kind string, {col} string, c bigint")
+        .groupBy("kind", col)
+        .agg(F.sum("c").alias("c"))
+    )
+    total = summaries.where(F.col("kind") == F.lit("t")).agg(F.sum("c")).scalar()
+    estimates = summaries.where(F.col("kind") == F.lit("m")).select(col, F.col("c").alias("name_count"))
     error = total / F.lit(counters + 1)
     return estimates.where(F.col("name_count") >= F.lit(share) * total - error).select(col, "name_count")
 
