@@ -23,6 +23,13 @@ def _cols(by: Sequence[str]) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
 
 
+def _tally(weight_col: str | None):
+    """Rows counted one each, or summed by a weight column holding counts."""
+    if weight_col is None:
+        return F.count(F.lit(1))
+    return F.coalesce(F.sum(F.col(weight_col)), F.lit(0)).cast("bigint")
+
+
 def dns_names(df: DataFrame, name_col: str = NAME, keep: Sequence[str] = ()) -> DataFrame:
     """Packets that carry a name: drops rows whose name is null."""
     return df.select(*_cols(keep), name_col).where(F.col(name_col).isNotNull())
@@ -40,10 +47,17 @@ def eligible(df: DataFrame, k: int, name_col: str = NAME, keep: Sequence[str] =
     )
 
 
-def name_counts(df: DataFrame, name_col: str = NAME, by: Sequence[str] = ()) -> DataFrame:
-    """Packets per exact raw name (case, dots and white space matter)."""
+def name_counts(
+    df: DataFrame, name_col: str = NAME, by: Sequence[str] = (), weight_col: str | None = None
+) -> DataFrame:
+    """Packets per exact raw name (case, dots and white space matter).
+
+    With ``weight_col`` each row stands for that many packets, so tables of
+    counts aggregate further without expanding them.
+    """
     keys = _cols(by)
-    return dns_names(df, name_col, keys).groupBy(*keys, name_col).agg(F.count(F.lit(1)).alias("name_count"))
+    keep = keys + ([weight_col] if weight_col else [])
+    return dns_names(df, name_col, keep).groupBy(*keys, name_col).agg(_tally(weight_col).alias("name_count"))
 
 
 def packet_total(df: DataFrame, name_col: str = NAME) -> DataFrame:
@@ -51,11 +65,14 @@ def packet_total(df: DataFrame, name_col: str = NAME) -> DataFrame:
     return df.agg(F.count(name_col).alias("total_packets"))
 
 
-def eligible_name_counts(df: DataFrame, k: int, name_col: str = NAME, by: Sequence[str] = ()) -> DataFrame:
+def eligible_name_counts(
+    df: DataFrame, k: int, name_col: str = NAME, by: Sequence[str] = (), weight_col: str | None = None
+) -> DataFrame:
     """Packets per canonical name among names deeper than ``k``.
 
     ``a.b.c.`` and ``a.b.c`` merge into one ``fqdn``.  The suffix is derived
-    after the aggregation, from far fewer rows.
+    after the aggregation, from far fewer rows.  ``weight_col`` as in
+    ``name_counts``.
     """
     k = N.check_level(k)
     keys = _cols(by)
@@ -63,13 +80,16 @@ def eligible_name_counts(df: DataFrame, k: int, name_col: str = NAME, by: Sequen
     return (
         df.where(N.deeper_than(name, k))
         .groupBy(*keys, N.canonical(name).alias("fqdn"))
-        .agg(F.count(F.lit(1)).alias("name_count"))
+        .agg(_tally(weight_col).alias("name_count"))
     )
 
 
-def name_suffix_counts(df: DataFrame, k: int, name_col: str = NAME, by: Sequence[str] = ()) -> DataFrame:
+def name_suffix_counts(
+    df: DataFrame, k: int, name_col: str = NAME, by: Sequence[str] = (), weight_col: str | None = None
+) -> DataFrame:
     """``eligible_name_counts`` with the level-``k`` suffix of each name."""
-    return eligible_name_counts(df, k, name_col, by).withColumn("suffix", N.suffix_of_canonical(F.col("fqdn"), k))
+    counts = eligible_name_counts(df, k, name_col, by, weight_col)
+    return counts.withColumn("suffix", N.suffix_of_canonical(F.col("fqdn"), k))
 
 
 def suffix_counts(df: DataFrame, k: int, name_col: str = NAME, by: Sequence[str] = ()) -> DataFrame:

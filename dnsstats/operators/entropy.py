@@ -26,15 +26,18 @@ def _cols(by) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
 
 
-def fqdn_entropy(df: DataFrame, name_col: str = NAME, by: Sequence[str] = ()) -> DataFrame:
+def fqdn_entropy(
+    df: DataFrame, name_col: str = NAME, by: Sequence[str] = (), weight_col: str | None = None
+) -> DataFrame:
     """Entropy of the raw-name distribution over named packets.
 
     Without ``by`` this is one row, ``total_packets`` and ``entropy``, and an
     empty input gives ``0`` and ``0.0``.  With ``by`` there is one row per
-    group that has a named packet.
+    group that has a named packet.  With ``weight_col`` each row counts as
+    that many packets (for tables of counts).
     """
     keys = _cols(by)
-    counts = C.name_counts(df, name_col, keys)
+    counts = C.name_counts(df, name_col, keys, weight_col)
     return entropy_of_counts(counts, "name_count", keys)
 
 
@@ -64,15 +67,17 @@ def conditional_entropy(
     name_col: str = NAME,
     by: Sequence[str] = (),
     with_packets: bool = False,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """For each level-``k`` suffix, the entropy of the canonical names under it.
 
     Only names with more than ``k`` labels count.  ``by`` adds grouping
     columns (sensor, hour, ...) so that each group gets its own suffix
-    entropies; ``with_packets`` adds the suffix's eligible packet count.
+    entropies; ``with_packets`` adds the suffix's eligible packet count;
+    ``weight_col`` makes each row count as that many packets.
     """
     keys = _cols(by)
-    counts = C.name_suffix_counts(df, k, name_col, keys)
+    counts = C.name_suffix_counts(df, k, name_col, keys, weight_col)
     return suffix_entropy_of_counts(counts, keys, with_packets)
 
 

@@ -106,3 +106,14 @@ def test_ties_break_by_suffix(spark):
     df = spark.createDataFrame(data, "dns_qname string")
     top = top_n(E.conditional_entropy(df, 2), 2).collect()
     assert [(r.rank, r.suffix) for r in top] == [(1, "x.com"), (2, "y.com")]
+
+
+def test_weighted_counts_equal_expanded_rows(packets):
+    counts = C.name_counts(packets)
+    for k in (0, 1, 2, 3):
+        plain = _by_suffix(E.conditional_entropy(packets, k))
+        weighted = _by_suffix(E.conditional_entropy(counts, k, weight_col="name_count"))
+        assert weighted == pytest.approx(plain)
+    a = E.fqdn_entropy(packets).collect()[0]
+    b = E.fqdn_entropy(counts, weight_col="name_count").collect()[0]
+    assert (a.total_packets, a.entropy) == (b.total_packets, pytest.approx(b.entropy))
