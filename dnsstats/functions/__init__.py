@@ -1,0 +1 @@
+"""Column expressions: DNS names, entropy aggregates, time buckets, addresses."""

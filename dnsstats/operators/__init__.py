@@ -1,0 +1 @@
+"""DataFrame operators over any table with a DNS name column."""

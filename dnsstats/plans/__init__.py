@@ -1,0 +1 @@
+"""End-to-end plans: reports, level drill-downs, the stored packet table."""

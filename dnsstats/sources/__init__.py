@@ -1,0 +1 @@
+"""Sources and sinks: Parquet tables, capture files, ranking text files."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over packet rows and capture files."""
