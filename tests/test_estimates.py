@@ -102,3 +102,14 @@ def test_sampled_suffix_entropy_full_sample_is_exact(spark, sf):
     got = X.sampled_suffix_entropy(spark, folder, fraction=1.0).collect()
     assert {r.suffix for r in got} == set(exact)
     assert all(math.isclose(r.plugin_entropy, exact[r.suffix], abs_tol=1e-9) for r in got)
+
+
+def test_sampled_entropy_held_out_accuracy(spark, sf):
+    folder, con = sf
+    exact = dict(con.execute(P.CONDITIONAL_ENTROPY_SQL).fetchall())
+    rows = [r for r in X.sampled_suffix_entropy(spark, folder, fraction=0.5).collect() if r.sampled_packets >= 100]
+    assert rows
+    corrected = sum(abs(r.entropy - exact[r.suffix]) for r in rows) / len(rows)
+    plugin = sum(abs(r.plugin_entropy - exact[r.suffix]) for r in rows) / len(rows)
+    assert corrected < plugin
+    assert corrected < 0.25
