@@ -38,20 +38,30 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         print(exc, file=sys.stderr)
         return 2
 
+    from pyspark.sql import functions as F
+
     from dnsstats.plans.report import entropy_report_from_captures
     from dnsstats.session import build_session
     from dnsstats.sources.captures import list_capture_files
+    from dnsstats.sources.sinks import ranking_line
 
     spark = spark or build_session()
     files = list_capture_files(spark, captures)
     report, skipped = entropy_report_from_captures(files, k, 10, out=out)
-    rows = report.collect()
+    rows = report.select(
+        F.col("fqdn_entropy").cast("string").alias("fqdn_entropy"),
+        "total_packets",
+        F.when(F.col("suffix").isNotNull(), ranking_line()).alias("line"),
+        "entropy",
+        "suffix",
+    ).collect()
+    rows.sort(key=lambda r: (r.line is None, -round(r.entropy or 0.0, 9), r.suffix or ""))
     print(f"FQDN ENTROPY: {rows[0].fqdn_entropy}")
     print("CONDITIONAL ENTROPY:")
     for r in rows:
-        if r.suffix is not None:
-            print(f"({r.suffix},{r.entropy})")
-    print(f"TOTAL NUMBER OF PACKETS: {rows[0].total_packets}")
+        if r.line is not None:
+            print(r.line)
+    print(f"TOTAL NUMBER OF PACKETS:{rows[0].total_packets}")
     for r in skipped.orderBy("path").collect():
         print(f"SKIPPED {r.path}: {r.status} ({r.reason})", file=sys.stderr)
     return 0
