@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dnsstats.functions import entropy as E
 from dnsstats.functions.addresses import source_prefix
@@ -74,9 +75,15 @@ def conditional_entropy(
     Only names with more than ``k`` labels count.  ``by`` adds grouping
     columns (sensor, hour, ...) so that each group gets its own suffix
     entropies; ``with_packets`` adds the suffix's eligible packet count;
-    ``weight_col`` makes each row count as that many packets.
+    ``weight_col`` makes each row count as that many packets.  A name column
+    of type ``array<string>`` is taken as names already split into labels
+    (see ``label_list_entropy``).
     """
     keys = _cols(by)
+    if isinstance(df.schema[name_col].dataType, T.ArrayType):
+        if keys or with_packets or weight_col:
+            raise ValueError("label arrays are supported without by, with_packets or weight_col")
+        return label_list_entropy(df, k, name_col)
     counts = C.name_suffix_counts(df, k, name_col, keys, weight_col)
     return suffix_entropy_of_counts(counts, keys, with_packets)
 

@@ -77,3 +77,14 @@ def test_source_prefix(spark):
     assert [r.p for r in rows] == [
         "10.20.0.0/24", "2001:db8:0::/48", "fd12:3456:789a::/48", "0:0:0::/48", "2001:db8:1::/48", None,
     ]
+
+
+def test_conditional_entropy_takes_label_arrays(spark):
+    from dnsstats.operators import entropy as E
+
+    arrays = spark.createDataFrame(
+        [(["a", "x", "com"],), (["b", "x", "com"],), (["x", "com"],), (None,), (["c", None, "com"],)],
+        "labels array<string>",
+    )
+    got = {r.suffix: r.entropy for r in E.conditional_entropy(arrays, 2, name_col="labels").collect()}
+    assert got == {"x.com": 1.0}
