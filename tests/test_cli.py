@@ -50,3 +50,23 @@ def test_report_over_a_folder(spark, scratch, capsys):
     assert lines[0] == "(tunnel.net,2.0)" and lines[1].startswith("(example.com,0.918")
     with pytest.raises(Exception):
         cli.main([folder, "2", out], spark=spark)
+
+
+def test_ingest_command(spark, scratch, capsys):
+    from dnsstats import ingest as ingest_cli
+    from dnsstats.plans import ingest as I
+
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.pcap"), "wb") as f:
+        f.write(_capture(["x1.tunnel.net", "x2.tunnel.net"]))
+    # A made-up unreadable delivery.
+    with open(os.path.join(folder, "b.pcap"), "wb") as f:
+        f.write(b"not a capture")
+    root = os.path.join(scratch, "table")
+    assert ingest_cli.main([folder, root], spark=spark) == 0
+    assert "1 deliveries read, 1 quarantined" in capsys.readouterr().out
+    assert ingest_cli.main([folder, root], spark=spark) == 0
+    assert "0 deliveries read, 0 quarantined" in capsys.readouterr().out
+    assert I.read_packet_table(spark, root).count() == 2
+    assert ingest_cli.main(["only-one"]) == 0
