@@ -185,7 +185,9 @@ class CaptureReader:
         self.records_read = 0
 
     @classmethod
-    def from_bytes(cls, path: str, content: bytes, decompress: bool = True) -> CaptureReader:
+    def from_bytes(cls, path: str, content, decompress: bool = True) -> CaptureReader:
+        """A reader over bytes in memory (``bytes`` or any buffer, such as
+        an Arrow buffer), read in chunks without copying it whole."""
         return cls(path, _chunks_of(content), decompress)
 
     @classmethod
