@@ -62,12 +62,18 @@ def _splitmix(x: np.ndarray) -> np.ndarray:
 
 
 def _unit(bits: np.ndarray) -> np.ndarray:
-    return ((bits >> np.uint64(11)).astype(np.float64) + 0.5) * (1.0 / 9007199254740992.0)
+    """Uniform draws strictly inside (0, 1) from the top 52 bits, far enough
+    from both ends that the angle below never rounds to +-pi/2."""
+    return ((bits >> np.uint64(12)).astype(np.float64) + 0.5) * (1.0 / 4503599627370496.0)
 
 
 def stable_draws(items: np.ndarray, projections: int) -> np.ndarray:
     """``X(item, j)`` for every item hash and ``j < projections``: draws from
-    ``S1(pi/2, -1, 0)`` (Chambers-Mallows-Stuck), the same on every task."""
+    ``S1(pi/2, -1, 0)`` (Chambers-Mallows-Stuck), the same on every task.
+
+    Double precision is needed: with coarser uniforms the angle can round
+    to pi/2 and the draw breaks down.
+    """
     h = items.astype(np.int64).view(np.uint64)[:, None]
     j = np.arange(projections, dtype=np.uint64)[None, :]
     base = _splitmix(h ^ (j * _GOLDEN))
@@ -168,6 +174,17 @@ def _sketch_task(projections: int, exact_limit: int):
         exact = pd.DataFrame({"grp": pd.Series(dtype=object), "h": pd.Series(dtype=np.int64), "n": pd.Series(dtype=np.float64)})
         pending: list[pd.DataFrame] = []
         pending_rows = 0
+        to_sketch: list[pd.DataFrame] = []
+        to_sketch_rows = 0
+
+        def draw(frames):
+            """Merge counts of sketched groups, then add each item once."""
+            merged = pd.concat(frames).groupby(["grp", "h"], sort=True)["n"].sum().reset_index()
+            yield from sketches.add(
+                merged["grp"].to_numpy(dtype=object),
+                merged["h"].to_numpy(dtype=np.int64),
+                merged["n"].to_numpy(dtype=np.float64),
+            )
 
         def compact():
             nonlocal exact, pending, pending_rows
@@ -177,14 +194,10 @@ def _sketch_task(projections: int, exact_limit: int):
             sizes = exact.groupby("grp", sort=False).size()
             over = set(sizes[sizes > exact_limit].index)
             if over:
-                moving = exact[exact["grp"].isin(over)].sort_values("grp", kind="stable")
+                moving = exact[exact["grp"].isin(over)]
                 exact = exact[~exact["grp"].isin(over)]
                 sketched.update(over)
-                yield from sketches.add(
-                    moving["grp"].to_numpy(dtype=object),
-                    moving["h"].to_numpy(dtype=np.int64),
-                    moving["n"].to_numpy(dtype=np.float64),
-                )
+                yield from draw([moving])
 
         for batch in batches:
             if batch.num_rows == 0:
@@ -196,10 +209,11 @@ def _sketch_task(projections: int, exact_limit: int):
             yield _rows("t", totals.index.tolist(), None, None, totals.to_numpy(dtype=np.float64))
             into_sketch = counts["grp"].isin(sketched).to_numpy()
             if into_sketch.any():
-                part = counts[into_sketch]
-                yield from sketches.add(
-                    part["grp"].to_numpy(dtype=object), part["h"].to_numpy(dtype=np.int64), part["n"].to_numpy()
-                )
+                to_sketch.append(counts[into_sketch])
+                to_sketch_rows += int(into_sketch.sum())
+                if to_sketch_rows >= COMPACT_ROWS:
+                    yield from draw(to_sketch)
+                    to_sketch, to_sketch_rows = [], 0
             rest = counts[~into_sketch]
             if len(rest):
                 pending.append(rest)
@@ -207,6 +221,8 @@ def _sketch_task(projections: int, exact_limit: int):
             if pending_rows >= COMPACT_ROWS:
                 yield from compact()
         yield from compact()
+        if to_sketch:
+            yield from draw(to_sketch)
         if len(exact):
             yield _rows("e", exact["grp"].tolist(), exact["h"].to_numpy(dtype=np.int64), None, exact["n"].to_numpy())
         if sketched:
