@@ -71,3 +71,20 @@ def test_entropy_laws(spark, data):
         assert 0.0 <= base[r.s] <= math.log2(r["count"]) + 1e-12
     g = E.fqdn_entropy(df).collect()[0]
     assert 0.0 <= g.entropy <= math.log2(max(1, len(set(data)))) + 1e-12
+
+
+pairs = st.lists(
+    st.tuples(st.sampled_from(["10.0.0.1", "10.0.0.2", "fd00::1", None]), st.sampled_from(["a.x.com.", "b.x.com.", "c.y.org.", None])),
+    min_size=1,
+    max_size=30,
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(pairs)
+def test_information_laws(spark, data):
+    df = spark.createDataFrame(data, "src string, dns_qname string")
+    r = E.source_name_mutual_information(df).collect()[0]
+    assert r.mutual_information >= -1e-9
+    assert r.h_joint >= max(r.h_name, r.h_src) - 1e-9
+    assert r.h_joint <= r.h_name + r.h_src + 1e-9
