@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dnsstats.llm import mixing, quality, simhash
+from dnsstats.llm import decontamination, mixing, quality, simhash, surrogates
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +24,13 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of each document and whether the quality rules keep it."""
     return quality.document_quality(documents(spark, folder))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document holds, also with other numbers and names."""
+    return decontamination.benchmark_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def surrogate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents with surrogates for personal data."""
+    return surrogates.replace_personal_data(documents(spark, folder), spark.conf.get("spark.dnsstats.surrogateKey", "change-me"))
