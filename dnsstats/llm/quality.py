@@ -198,9 +198,11 @@ def document_quality(docs: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the quality rules, with their own columns.
 
-    Texts are measured twice instead of being shuffled to meet their verdicts.
+    Rows equal in language, source and text share a verdict; they are matched by a 64-bit hash of the three.
     """
-    measured = saved(text_statistics(docs.select("lang", "source", "text")).drop("text"), "text-statistics")
-    packed = docs.select(F.struct("*").alias("row"), "lang", "source", "text")
-    verdicts = judged(text_statistics(packed).drop("text"), measured)
-    return verdicts.where("kept").select("row.*")
+    key = F.xxhash64("lang", "source", "text").alias("content")
+    rows = docs.select(key, "lang", "source", "text")
+    measured = saved(text_statistics(rows).drop("text"), "text-statistics")
+    rejected = saved(judged(measured, measured).where("not kept").select("content").distinct(), "rejected-documents")
+    packed = docs.select(key, F.struct("*").alias("row"))
+    return packed.join(rejected, "content", "left_anti").select("row.*")
