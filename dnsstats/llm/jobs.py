@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dnsstats.llm import decontamination, mixing, quality, simhash, surrogates
+from dnsstats.llm import blocks, decontamination, language_model, mixing, quality, simhash, surrogates
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +34,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents with surrogates for personal data."""
     return surrogates.replace_personal_data(documents(spark, folder), spark.conf.get("spark.dnsstats.surrogateKey", "change-me"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 20 words that occur earlier."""
+    return blocks.repeated_passage_digests(documents(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of each document under a unigram and a neural language model."""
+    return language_model.scored(documents(spark, folder))
