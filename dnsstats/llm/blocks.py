@@ -17,7 +17,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dnsstats.llm.places import PLACES, RUNS, buckets, covered, dealt, gathered, least_of, runs, with_runs
+from dnsstats.llm.places import (
+    PLACES,
+    as_bytes,
+    bucket_numbers,
+    buckets,
+    covered,
+    dealt,
+    gathered,
+    least_of,
+    neighbours_joined,
+    sent_home,
+    with_runs,
+)
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 WORDS_PER_TABLE = 1_000_000  # words whose entries a task packs together
@@ -48,7 +60,7 @@ def rolling(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def block_hits(docs: DataFrame, window: int) -> DataFrame:
-    """Places (``RUNS``) whose next half window equals a block at another place."""
+    """Places whose next half window equals a block at another place."""
     block, n_buckets = window // 2, buckets(docs)
 
     def enter(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,8 +80,7 @@ def block_hits(docs: DataFrame, window: int) -> DataFrame:
     def table(ids: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
         sizes, values = [len(x) for x in found], np.concatenate(found)
         place = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
-        bucket = (values >> np.uint64(32)) % np.uint64(n_buckets)
-        bucket = bucket.astype(np.uint16 if n_buckets < 2**16 else np.uint32)
+        bucket = bucket_numbers(values >> np.uint64(32), n_buckets)
         return dealt(bucket, np.repeat(np.array(ids, np.int64), sizes), place, values.astype(np.uint32))
 
     def match(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,14 +92,14 @@ def block_hits(docs: DataFrame, window: int) -> DataFrame:
             hit = np.zeros(len(value), bool)
             if len(blocks):
                 hit[order] = (blocks[at] == value[order]) & (times[at] > anchor[order])
-            yield runs(doc[hit], place[hit])
+            yield sent_home(*neighbours_joined(doc[hit], place[hit]), n_buckets)
 
     entries = docs.mapInArrow(enter, PLACES)
-    return entries.repartitionById(n_buckets, F.col("bucket")).mapInArrow(match, RUNS)
+    return entries.repartitionById(n_buckets, F.col("bucket")).mapInArrow(match, PLACES)
 
 
 def later_windows(docs: DataFrame, hits: DataFrame, window: int) -> DataFrame:
-    """Places (``RUNS``) where a window of words starts that also starts earlier.
+    """Places where a window of words starts that also starts earlier.
 
     Equal windows meet in the bucket of the least block hash they cover, which
     neighbouring windows mostly share.  Each task sends the first of its equal
@@ -109,7 +120,7 @@ def later_windows(docs: DataFrame, hits: DataFrame, window: int) -> DataFrame:
                 early = [max(0, i - window + block) for i in starts]
                 place = np.flatnonzero(covered(len(values) - window + 1, early, ends, 1))
                 if len(place):
-                    meet = least_of(rolling(values, block), window - block + 1)[place] % np.uint64(n_buckets)
+                    meet = bucket_numbers(least_of(rolling(values, block), window - block + 1)[place], n_buckets)
                     held.append((meet, np.full(len(place), doc_id, np.int64), place, rolling(values, window)[place]))
                     n += len(place)
                 if n >= WORDS_PER_TABLE:
@@ -126,16 +137,16 @@ def later_windows(docs: DataFrame, hits: DataFrame, window: int) -> DataFrame:
         yield dealt(bucket[first], doc[first], place[first], value[first])
         # Later windows go along with value 0, in any bucket: that of their document.
         order = order[later[order]]
-        own = doc[order].view(np.uint64) % np.uint64(n_buckets)
+        own = bucket_numbers(doc[order].view(np.uint64), n_buckets)
         yield dealt(own, doc[order], place[order], np.zeros(len(order), np.uint64))
 
     def compare(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, place, value in gathered(source, np.uint64):
             later = repeated(doc, place, value) | (value == 0)
-            yield runs(doc[later], place[later])
+            yield sent_home(*neighbours_joined(doc[later], place[later]), n_buckets)
 
     entries = with_runs(docs, hits, "inner").mapInArrow(enter, PLACES)
-    return entries.repartitionById(n_buckets, F.col("bucket")).mapInArrow(compare, RUNS)
+    return entries.repartitionById(n_buckets, F.col("bucket")).mapInArrow(compare, PLACES)
 
 
 def repeated(doc: np.ndarray, place: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -157,7 +168,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     without ``doc_id`` keeps all its words and repeats nothing; rows that share an id
     count as one document.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    rows = as_bytes(docs)
     known = rows.where("doc_id is not null")
     later = later_windows(known, block_hits(known, window), window)
 

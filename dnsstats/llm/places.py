@@ -29,6 +29,16 @@ def buckets(docs: DataFrame) -> int:
     return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def as_bytes(docs: DataFrame) -> DataFrame:
+    """``doc_id`` (long) and ``text`` (UTF-8 bytes).
+
+    An id that is long already is passed on as it is: a cast, even one without effect, would keep
+    Spark from shuffling the texts once for all steps that need them.
+    """
+    doc_id = "doc_id" if dict(docs.dtypes)["doc_id"] == "bigint" else F.col("doc_id").cast("long").alias("doc_id")
+    return docs.select(doc_id, F.col("text").cast("binary").alias("text"))
+
+
 def by_byte(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
 
@@ -68,31 +78,42 @@ def gathered(source: Iterable[pa.RecordBatch], kind: type) -> Iterator[tuple[np.
         yield tuple(np.concatenate(column) for column in zip(*parts, strict=True))
 
 
-def runs(doc: np.ndarray, place: np.ndarray, end: np.ndarray | None = None) -> pa.RecordBatch:
-    """One row per document with the runs [start, end) that its places form.
-
-    ``end`` gives runs that are already known; otherwise neighbouring places join.
-    """
+def neighbours_joined(doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs [start, end) of neighbouring places, as documents, starts and ends."""
     order = np.lexsort((place, doc))
     doc, place = doc[order], place[order]
-    if end is None:
-        first = np.concatenate(([True], (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + 1)))[: len(doc)]
-        last = np.concatenate((first[1:], [True]))[: len(doc)]
-        doc, place, end = doc[first], place[first], place[last] + 1
-    else:
-        end = end[order]
-    starts = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1])))[: len(doc)]
-    offsets = pa.array(np.append(starts, len(doc)), pa.int32())
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(x.astype(np.int32))) for x in (place, end)]
-    return pa.RecordBatch.from_arrays([pa.array(doc[starts], pa.int64()), *lists], ["doc_id", "starts", "ends"])
+    first = np.concatenate(([True], (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + 1)))[: len(doc)]
+    last = np.concatenate((first[1:], [True]))[: len(doc)]
+    return doc[first], place[first], place[last] + 1
+
+
+def sent_home(doc: np.ndarray, start: np.ndarray, end: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Runs, in order of document and start, dealt to their documents' buckets."""
+    return dealt(bucket_numbers(doc.view(np.uint64), n_buckets), doc, start, (end - start).astype(np.uint32))
+
+
+def bucket_numbers(values: np.ndarray, n_buckets: int) -> np.ndarray:
+    """The bucket of each value, in the smallest type, which sorts fastest."""
+    return (values % np.uint64(n_buckets)).astype(np.uint16 if n_buckets < 2**16 else np.uint32)
 
 
 def with_runs(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) with the lists of ``starts`` and ``ends`` found in each."""
-    lists = found.groupBy("doc_id").agg(
-        F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends")
-    )
-    return docs.join(lists, "doc_id", how)
+    """``docs`` (``doc_id``, ``text``) with the ``starts`` and ``ends`` of each document's runs.
+
+    ``found`` holds the runs that tasks have sent home.
+    """
+
+    def collect(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc, start, size in gathered(source, np.uint32):
+            order = np.lexsort((start, doc))
+            doc, start, size = doc[order], start[order], size[order]
+            first = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1])))[: len(doc)]
+            offsets = pa.array(np.append(first, len(doc)), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(x.astype(np.int32))) for x in (start, start + size)]
+            yield pa.RecordBatch.from_arrays([pa.array(doc[first], pa.int64()), *lists], ["doc_id", "starts", "ends"])
+
+    home = found.repartitionById(buckets(docs), F.col("bucket")).mapInArrow(collect, RUNS)
+    return docs.join(home, "doc_id", how)
 
 
 def covered(n: int, starts: list[int], ends: list[int], width: int) -> np.ndarray:
