@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dnsstats.llm import blocks, decontamination, language_model, mixing, quality, simhash, surrogates
+from dnsstats.llm import blocks, decontamination, language_model, mixing, quality, simhash, suffixes, surrogates
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +44,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of each document under a unigram and a neural language model."""
     return language_model.scored(documents(spark, folder))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without runs of 100 bytes that occur earlier."""
+    return suffixes.repeated_text_digests(documents(spark, folder))
