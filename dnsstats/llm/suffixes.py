@@ -41,7 +41,7 @@ BLOCK = 1 << 20  # bytes hashed at a time
 POWERS = np.cumprod(np.full(BLOCK, FACTOR)) * INVERSE
 INVERSE_POWERS = np.cumprod(np.full(BLOCK, INVERSE)) * FACTOR
 HIGHEST = np.uint64(2**64 - 1)
-BYTES_PER_TABLE = 4_000_000  # bytes of text whose entries a task packs together
+BYTES_PER_TABLE = 2_000_000  # bytes of text whose entries a task packs together
 STRETCHES = PLACES + ", text binary"
 STRETCH_ROW = ROW.append(pa.field("text", pa.binary()))
 
@@ -238,16 +238,21 @@ def spans(text: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 def later_copies(doc: np.ndarray, first: np.ndarray, size: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
     """Which stretches equal an earlier one as a whole; ``text`` holds them one after another."""
+    later = np.zeros(len(doc), bool)
     if not len(doc):
-        return np.zeros(0, bool)
+        return later
     sizes = size + length - 1
-    begin = np.cumsum(sizes) - sizes
-    places = np.arange(len(text)) - np.repeat(begin, sizes)
-    # Bytes weighted by a power of their place; no stretch is longer than a few hundred bytes unless it is periodic.
-    weights = POWERS[places % BLOCK] + places.astype(np.uint64) // np.uint64(BLOCK)
-    value = np.add.reduceat((text.astype(np.uint64) + np.uint64(1)) * weights, begin) + sizes.astype(np.uint64)
+    ends, parts = np.cumsum(sizes), []
+    # Hashed in parts: the numbers take many times the room of the text.
+    for own in np.split(np.arange(len(doc)), np.searchsorted(ends, np.arange(BLOCK, ends[-1], BLOCK))):
+        if len(own):
+            begin = ends[own] - sizes[own] - (ends[own[0]] - sizes[own[0]])
+            places = spans_index(np.zeros(len(own), np.int64), sizes[own])
+            weights = POWERS[places % BLOCK] + places.astype(np.uint64) // np.uint64(BLOCK)
+            data = text[ends[own[0]] - sizes[own[0]] : ends[own[-1]]]
+            parts.append(np.add.reduceat((data.astype(np.uint64) + np.uint64(1)) * weights, begin))
+    value = np.concatenate(parts) + sizes.astype(np.uint64)
     order = np.lexsort((first, doc, value))
-    later = np.zeros(len(doc), bool)
     later[order[1:]] = value[order[1:]] == value[order[:-1]]
     return later
 
