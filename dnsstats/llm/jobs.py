@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dnsstats.llm import blocks, decontamination, language_model, mixing, quality, simhash, suffixes, surrogates
+from dnsstats.llm import blocks, decontamination, language_model, licenses, mixing, quality, simhash, suffixes, surrogates
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +49,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without runs of 100 bytes that occur earlier."""
     return suffixes.repeated_text_digests(documents(spark, folder))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in each document, by family."""
+    return licenses.license_notices(documents(spark, folder))
