@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dnsstats.llm.tables import saved
+from dnsstats.llm.tables import by_sorting, saved
 
 NUMBER, UNIT, NAME = "\ue000", "\ue001", "\ue002"  # private characters, which texts do not use
 UNITS = "mm|cm|m|km|mg|g|kg|t|ml|cl|l|s|min|h|hours?|minutes?|days?|weeks?|years?|miles?|feet|inches|pounds?|dollars?|euros?|kmh|mph|%|€"
@@ -161,4 +161,4 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, share
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
     leaks = saved(benchmark_leaks(docs, benchmark).select("doc_id").distinct(), "benchmark-leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(by_sorting(leaks), "doc_id", "left_anti").select(docs.columns)

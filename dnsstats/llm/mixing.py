@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dnsstats.llm.tables import matched, saved
+from dnsstats.llm.tables import by_sorting, matched, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_RANGE = 20_000  # documents whose running total one window partition computes
@@ -129,5 +129,5 @@ def take_mix(docs: DataFrame, copies: str = "copies") -> DataFrame:
     """The rows of ``docs`` that the mix takes, each with its number of ``copies``."""
     plan = mixed(docs).where("copies > 0").select("source", "doc_id", "size", F.col("copies").cast("int").alias("mix_copies"))
     packed = docs.select(F.struct("*").alias("row"), "source", "doc_id", word_count(F.col("text")).alias("size"))
-    chosen = matched(packed, plan, ["source", "doc_id", "size"], "inner")
+    chosen = matched(packed, by_sorting(plan), ["source", "doc_id", "size"], "inner")
     return chosen.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != copies], F.col("mix_copies").alias(copies))

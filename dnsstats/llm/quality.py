@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dnsstats.llm.tables import matched, saved
+from dnsstats.llm.tables import by_sorting, matched, saved
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -205,4 +205,4 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     measured = saved(text_statistics(rows).drop("text"), "text-statistics")
     rejected = saved(judged(measured, measured).where("not kept").select("content").distinct(), "rejected-documents")
     packed = docs.select(key, F.struct("*").alias("row"))
-    return packed.join(rejected, "content", "left_anti").select("row.*")
+    return packed.join(by_sorting(rejected), "content", "left_anti").select("row.*")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsstats.llm.components import connected
-from dnsstats.llm.tables import matched, saved
+from dnsstats.llm.tables import by_sorting, matched, saved
 
 FURTHEST = 5  # bits apart at which two fingerprints must still meet: 2 in one half or 2 in the other
 
@@ -145,4 +145,4 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Da
     """
     found = near_duplicates(docs, shingle, distance)
     copies = saved(found.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(by_sorting(copies), "doc_id", "left_anti").select(docs.columns)

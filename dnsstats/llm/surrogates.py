@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from dnsstats.llm.tables import matched, saved
+from dnsstats.llm.tables import by_sorting, matched, saved
 
 # Given names that are detected, and that replace each other, by script and gender.
 GIVEN_NAMES = {
@@ -205,7 +205,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     maps = matched(each, replaced, ["kind", "value"], "inner").groupBy("text_key").agg(
         F.collect_list(F.struct("kind", "value", "surrogate")).alias("surrogates")
     )
-    packed = docs.select(F.struct("*").alias("row"), text_key()).join(saved(maps, "surrogate-maps"), "text_key", "left")
+    packed = docs.select(F.struct("*").alias("row"), text_key()).join(by_sorting(saved(maps, "surrogate-maps")), "text_key", "left")
     table = packed.select("row", F.col("row.text").alias("text"), "surrogates")
     text = F.when(F.col("surrogates").isNull(), F.col("text")).otherwise(rewritten("text", "surrogates"))
     return table.select(*[text.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

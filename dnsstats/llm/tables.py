@@ -20,6 +20,15 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def by_sorting(table: DataFrame) -> DataFrame:
+    """``table`` marked to meet whole texts in a sort-merge join, however small it is.
+
+    Decisions on documents grow with the documents.  A join that is a
+    broadcast on small inputs and a shuffle on large ones would hide its cost until it matters.
+    """
+    return table.hint("merge")
+
+
 def matched(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """``rows`` with the other columns of ``table``'s row of equal ``keys``; null keys match each other."""
     other = table.withColumnsRenamed({k: f"{k}_matched" for k in keys})
