@@ -56,13 +56,13 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         "suffix",
     ).collect()
     rows.sort(key=lambda r: (r.line is None, -round(r.entropy or 0.0, 9), r.suffix or ""))
-    print(f"FQDN ENTROPY: {rows[0].fqdn_entropy}")
-    print("CONDITIONAL ENTROPY:")
+    print(f"Entropy of all names (bits): {rows[0].fqdn_entropy}")
+    print("Suffixes with the most varied names:")
     for r in rows:
         if r.line is not None:
             print(r.line)
-    print(f"TOTAL NUMBER OF PACKETS:{rows[0].total_packets}")
-    for r in skipped.orderBy("path").collect():
+    print(f"Packets with a name: {rows[0].total_packets}")
+    for r in skipped.orderBy("path").toLocalIterator():
         print(f"SKIPPED {r.path}: {r.status} ({r.reason})", file=sys.stderr)
     return 0
 

@@ -18,12 +18,6 @@ from pyspark.sql import functions as F
 from dnsstats.functions._util import as_column
 
 
-def nlog2n(n) -> Column:
-    """``n * log2(n)``, the per-count summand of the entropy (0 for n = 0)."""
-    c = as_column(n).cast("double")
-    return F.when(c > F.lit(0.0), c * F.log2(c)).otherwise(F.lit(0.0))
-
-
 def entropy_from_sums(groups, total, sum_nlogn) -> Column:
     """Entropy from the three sums that describe a count distribution:
     the number of non-zero counts, their total and ``sum(n log2 n)``.

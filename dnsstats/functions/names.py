@@ -83,14 +83,6 @@ def deeper_than(name, k: int) -> Column:
     return c.isNotNull() & (depth(c) > F.lit(k))
 
 
-def parent_of(suffix_col, k: int) -> Column:
-    """The last ``k - 1`` labels of a level-``k`` suffix (null at level 1)."""
-    k = check_level(k)
-    if k <= 1:
-        return F.lit(None).cast("string")
-    return F.substring_index(as_column(suffix_col), DOT, -(k - 1))
-
-
 def label_array_name(label_array) -> Column:
     """A name rebuilt from a label array: the labels joined by dots."""
     return F.array_join(as_column(label_array), DOT)
@@ -106,8 +98,13 @@ def label_array_suffix(label_array, k: int) -> Column:
 
 
 def url_host(url) -> Column:
-    """The host of a URL as a URL parser gives it, or null when it has none."""
-    return F.try_parse_url(as_column(url), F.lit("HOST"))
+    """The host of a URL, or null when it has none.
+
+    Taken from the authority part, without user and port, whatever characters
+    the host or the rest of the URL holds; an IPv6 address keeps its brackets.
+    """
+    authority = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
+    return F.nullif(F.regexp_extract(as_column(url), authority, 1), F.lit(""))
 
 
 def check_level(k) -> int:

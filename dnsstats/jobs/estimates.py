@@ -1,8 +1,8 @@
 """Estimating jobs for inputs too large to count every distinct name.
 
-Each job takes ``(spark, folder)`` and reads ``dns_packets``.  Memory per
-group is bounded: sketches hold a fixed number of values per suffix, the
-heavy-hitter summaries a fixed number of counters per task.
+Each job takes ``(spark, folder)`` and reads ``dns_packets``.  Entropies count
+name hashes in aggregations that spill to disk; the heavy-hitter summaries
+hold a fixed number of counters per task.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from dnsstats.sources.tables import read_table
 K = 2
 TOP = 10
 HEAVY_SHARE = 0.01
-# More projections for the ranking, whose tolerance is absolute.
-RANKING_PROJECTIONS = 16384
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 20260302
 
@@ -38,29 +36,28 @@ def approx_distinct_names_per_suffix(spark: SparkSession, folder: str, k: int =
 def approx_fqdn_entropy(spark: SparkSession, folder: str) -> DataFrame:
     """Named-packet total (exact) and an estimate of the name entropy."""
     named = C.dns_names(_packets(spark, folder))
-    return S.global_sketched_entropy(named, S.item_hash("dns_qname"))
+    return S.global_hashed_entropy(named, S.item_hash("dns_qname"))
 
 
 def approx_source_name_entropy(spark: SparkSession, folder: str) -> DataFrame:
     """Packet total (exact) and an estimate of the joint (source, name) entropy."""
     pairs = _packets(spark, folder).select("src", "dns_qname")
-    return S.global_sketched_entropy(pairs, S.item_hash("src", "dns_qname"))
+    return S.global_hashed_entropy(pairs, S.item_hash("src", "dns_qname"))
 
 
-def _suffix_estimates(spark: SparkSession, folder: str, k: int, projections: int) -> DataFrame:
+def _suffix_estimates(spark: SparkSession, folder: str, k: int) -> DataFrame:
     eligible = C.eligible(_packets(spark, folder), k)
-    est = S.sketched_entropy(eligible, F.col("suffix"), S.item_hash("fqdn"), projections=projections)
-    return est.withColumnRenamed("grp", "suffix")
+    return S.hashed_entropy(eligible, F.col("suffix"), S.item_hash("fqdn")).withColumnRenamed("grp", "suffix")
 
 
 def approx_suffix_entropy(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
     """Eligible packets (exact) and an estimate of each suffix's entropy."""
-    return _suffix_estimates(spark, folder, k, S.DEFAULT_PROJECTIONS).select("suffix", "packets", "entropy")
+    return _suffix_estimates(spark, folder, k).select("suffix", "packets", "entropy")
 
 
 def approx_top_suffixes(spark: SparkSession, folder: str, k: int = K, n: int = TOP) -> DataFrame:
     """A top-``n`` suffix ranking from the estimated entropies."""
-    est = _suffix_estimates(spark, folder, k, RANKING_PROJECTIONS)
+    est = _suffix_estimates(spark, folder, k)
     return top_n(est, n).select("rank", "suffix", "entropy")
 
 

@@ -9,8 +9,9 @@ def packet_dedup(df: DataFrame, key: str = "packet_id") -> DataFrame:
     """One row per distinct ``key``; copies under one key are identical.
 
     Rows with different keys all stay, even if every other column matches (a
-    packet seen by two sensors is two observations).  Planned as a hash
-    aggregation on the key alone, with a map-side partial step that drops
-    copies before the shuffle.
+    packet seen by two sensors is two observations).  Copies being equal in
+    every column, a batch takes its distinct rows: a hash aggregation whose
+    map-side step drops copies before the shuffle.  A stream keeps only the
+    keys it has seen.
     """
-    return df.dropDuplicates([key])
+    return df.dropDuplicates([key]) if df.isStreaming else df.distinct()

@@ -1,23 +1,10 @@
-"""Bounded-memory estimates: entropy sketches, heavy hitters, distinct counts.
+"""Estimates for very large inputs: entropies over hashed items, heavy hitters, distinct counts.
 
-Entropy (Clifford and Cosma, "A simple sketching algorithm for entropy
-estimation over streaming data", AISTATS 2013): give every item ``x`` and
-projection ``j`` a pseudo-random draw ``X(x, j)`` from the maximally skewed
-1-stable law ``S1(pi/2, -1, 0)``.  For counts ``n_x`` with total ``N`` the
-projection sums ``y_j = sum_x n_x X(x, j)`` are linear, so they are summed
-per task and merged by adding.  ``y_j / N`` follows ``S1(pi/2, -1, -H)``
-with ``H`` the entropy in nats, whose Laplace transform gives
-``E[exp(y_j / N)] = exp(-H)``; the estimate is
-``H = -ln(mean_j exp(y_j / N))``.  Its standard error is about
-``sqrt(3 / K)`` nats for ``K`` projections.  Memory is ``K`` doubles per
-group, whatever the number of distinct items.
-
-Groups that hold at most ``exact_limit`` distinct items are computed
-exactly from their counts instead (items are identified by a 64-bit hash):
-each task counts a group exactly until it passes the limit there, and a
-group whose merged exact counts pass it is sketched in a second pass.
-Memory per group is thus bounded by ``exact_limit`` counts or ``K``
-doubles; only groups larger than the limit are estimated.
+Entropies count 64-bit hashes instead of the items themselves, so the
+aggregation moves and keeps 8 bytes per distinct item, however long the names
+are, and spills to disk when a task has more than fit in memory.  Two items
+that share a hash count as one; even among a billion distinct items that
+touches only a handful.
 
 Heavy hitters use mergeable Misra-Gries summaries (Agarwal et al., 2012):
 each task keeps at most ``M`` counters, the summaries are added, and every
@@ -26,7 +13,6 @@ estimate undercounts by at most ``N / (M + 1)``.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,216 +25,6 @@ from dnsstats.functions import entropy as E
 from dnsstats.session import checkpointed
 from dnsstats.sources._shipping import ship_library
 
-DEFAULT_PROJECTIONS = 4096
-DEFAULT_EXACT_LIMIT = 65536
-# Per task, sketches of at most this many groups are held before flushing.
-MAX_OPEN_GROUPS = 256
-# Items per block when drawing variates, bounding the block to a few MB.
-BLOCK = 256
-
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIX1 = np.uint64(0xBF58476D1CE4E5B9)
-_MIX2 = np.uint64(0x94D049BB133111EB)
-_SECOND = np.uint64(0xD1B54A32D192ED03)
-
-SKETCH_SCHEMA = "kind string, grp string, h bigint, j int, v double"
-
-
-def _splitmix(x: np.ndarray) -> np.ndarray:
-    z = x + _GOLDEN
-    z = (z ^ (z >> np.uint64(30))) * _MIX1
-    z = (z ^ (z >> np.uint64(27))) * _MIX2
-    return z ^ (z >> np.uint64(31))
-
-
-def _unit(bits: np.ndarray) -> np.ndarray:
-    """Uniform draws strictly inside (0, 1) from the top 52 bits, far enough
-    from both ends that the angle below never rounds to +-pi/2."""
-    return ((bits >> np.uint64(12)).astype(np.float64) + 0.5) * (1.0 / 4503599627370496.0)
-
-
-def stable_draws(items: np.ndarray, projections: int) -> np.ndarray:
-    """``X(item, j)`` for every item hash and ``j < projections``: draws from
-    ``S1(pi/2, -1, 0)`` (Chambers-Mallows-Stuck), the same on every task.
-
-    Double precision is needed: with coarser uniforms the angle can round
-    to pi/2 and the draw breaks down.
-    """
-    h = items.astype(np.int64).view(np.uint64)[:, None]
-    j = np.arange(projections, dtype=np.uint64)[None, :]
-    base = _splitmix(h ^ (j * _GOLDEN))
-    u1 = _unit(base)
-    u2 = _unit(_splitmix(base ^ _SECOND))
-    v = np.pi * (u1 - 0.5)
-    w = -np.log(u2)
-    half = np.pi / 2
-    a = half - v
-    x = (2 / np.pi) * (a * np.tan(v) + np.log(half * w * np.cos(v) / a))
-    return half * x - math.log(half)
-
-
-# Rows per Arrow batch of sketch values sent back to the JVM.
-OUT_ROWS = 1 << 18
-
-
-def _sketch_rows(groups: dict, projections: int) -> Iterator[pa.RecordBatch]:
-    """Sketch values of the open groups as ``('s', grp, null, j, y)`` rows,
-    in batches of at most ``OUT_ROWS`` rows."""
-    names = list(groups)
-    per = max(1, OUT_ROWS // projections)
-    for i in range(0, len(names), per):
-        chunk = names[i : i + per]
-        values = np.concatenate([groups[g] for g in chunk])
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(["s"] * len(values)),
-                pa.array(np.repeat(np.array(chunk, dtype=object), projections), type=pa.string()),
-                pa.nulls(len(values), type=pa.int64()),
-                pa.array(np.tile(np.arange(projections, dtype=np.int32), len(chunk))),
-                pa.array(values, type=pa.float64()),
-            ],
-            names=["kind", "grp", "h", "j", "v"],
-        )
-
-
-def _rows(kind, grp, h, j, v) -> pa.RecordBatch:
-    n = len(grp)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([kind] * n),
-            pa.array(grp, type=pa.string()),
-            pa.array(h, type=pa.int64()) if h is not None else pa.nulls(n, type=pa.int64()),
-            pa.array(j, type=pa.int32()) if j is not None else pa.nulls(n, type=pa.int32()),
-            pa.array(v, type=pa.float64()),
-        ],
-        names=["kind", "grp", "h", "j", "v"],
-    )
-
-
-class _Sketches:
-    """Per-task sketch accumulators, flushed before they grow too many."""
-
-    def __init__(self, projections: int):
-        self.projections = projections
-        self.open: dict[str, np.ndarray] = {}
-
-    def add(self, grp: np.ndarray, h: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Add sorted ``(grp, h, n)`` rows; yields flushed sketch rows."""
-        if len(grp) == 0:
-            return
-        starts = np.flatnonzero(np.r_[True, grp[1:] != grp[:-1]])
-        ends = np.r_[starts[1:], len(grp)]
-        for start, end in zip(starts, ends):
-            key = grp[start]
-            acc = self.open.get(key)
-            if acc is None:
-                acc = np.zeros(self.projections)
-            for b in range(start, end, BLOCK):
-                e = min(end, b + BLOCK)
-                acc += n[b:e] @ stable_draws(h[b:e], self.projections)
-            self.open[key] = acc
-            if len(self.open) * self.projections >= MAX_OPEN_GROUPS * DEFAULT_PROJECTIONS:
-                yield from self.flush()
-
-    def flush(self) -> Iterator[pa.RecordBatch]:
-        if self.open:
-            yield from _sketch_rows(self.open, self.projections)
-            self.open = {}
-
-
-# Pending per-batch counts are merged into the task's exact counts once
-# they hold this many rows.
-COMPACT_ROWS = 1 << 18
-
-
-def _sketch_task(projections: int, exact_limit: int):
-    """First pass, per task: count items per group exactly until a group
-    holds more than ``exact_limit`` distinct items in the task; from then on
-    that group's counts go into the task's sketch.  Emits totals (``t``),
-    the exact counts of the other groups (``e``), a flag for each sketched
-    group (``b``) and the sketch values (``s``)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketches = _Sketches(projections)
-        sketched: set = set()
-        exact = pd.DataFrame({"grp": pd.Series(dtype=object), "h": pd.Series(dtype=np.int64), "n": pd.Series(dtype=np.float64)})
-        pending: list[pd.DataFrame] = []
-        pending_rows = 0
-        to_sketch: list[pd.DataFrame] = []
-        to_sketch_rows = 0
-
-        def draw(frames):
-            """Merge counts of sketched groups, then add each item once."""
-            merged = pd.concat(frames).groupby(["grp", "h"], sort=True)["n"].sum().reset_index()
-            yield from sketches.add(
-                merged["grp"].to_numpy(dtype=object),
-                merged["h"].to_numpy(dtype=np.int64),
-                merged["n"].to_numpy(dtype=np.float64),
-            )
-
-        def compact():
-            nonlocal exact, pending, pending_rows
-            if pending:
-                exact = pd.concat([exact, *pending]).groupby(["grp", "h"], sort=False)["n"].sum().reset_index()
-                pending, pending_rows = [], 0
-            sizes = exact.groupby("grp", sort=False).size()
-            over = set(sizes[sizes > exact_limit].index)
-            if over:
-                moving = exact[exact["grp"].isin(over)]
-                exact = exact[~exact["grp"].isin(over)]
-                sketched.update(over)
-                yield from draw([moving])
-
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            pdf = batch.to_pandas()
-            counts = pdf.groupby(["grp", "h"], sort=True).size().reset_index(name="n")
-            counts["n"] = counts["n"].astype(np.float64)
-            totals = counts.groupby("grp", sort=False)["n"].sum()
-            yield _rows("t", totals.index.tolist(), None, None, totals.to_numpy(dtype=np.float64))
-            into_sketch = counts["grp"].isin(sketched).to_numpy()
-            if into_sketch.any():
-                to_sketch.append(counts[into_sketch])
-                to_sketch_rows += int(into_sketch.sum())
-                if to_sketch_rows >= COMPACT_ROWS:
-                    yield from draw(to_sketch)
-                    to_sketch, to_sketch_rows = [], 0
-            rest = counts[~into_sketch]
-            if len(rest):
-                pending.append(rest)
-                pending_rows += len(rest)
-            if pending_rows >= COMPACT_ROWS:
-                yield from compact()
-        yield from compact()
-        if to_sketch:
-            yield from draw(to_sketch)
-        if len(exact):
-            yield _rows("e", exact["grp"].tolist(), exact["h"].to_numpy(dtype=np.int64), None, exact["n"].to_numpy())
-        if sketched:
-            yield _rows("b", sorted(sketched), None, None, np.ones(len(sketched)))
-        yield from sketches.flush()
-
-    return run
-
-
-def _convert_task(projections: int):
-    """Second pass: sketch the merged exact counts of groups that proved too
-    large to keep exact."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketches = _Sketches(projections)
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            pdf = batch.to_pandas().sort_values("grp", kind="stable")
-            yield from sketches.add(
-                pdf["grp"].to_numpy(dtype=object), pdf["h"].to_numpy(dtype=np.int64), pdf["v"].to_numpy(dtype=np.float64)
-            )
-        yield from sketches.flush()
-
-    return run
-
 
 def item_hash(*cols) -> Column:
     """A 64-bit hash of the item's columns in which a null differs from
@@ -260,62 +36,16 @@ def item_hash(*cols) -> Column:
     return F.xxhash64(*parts)
 
 
-def sketched_entropy(
-    df: DataFrame,
-    group: Column | None,
-    item: Column,
-    projections: int = DEFAULT_PROJECTIONS,
-    exact_limit: int = DEFAULT_EXACT_LIMIT,
-) -> DataFrame:
-    """``grp, packets, entropy`` per group: the entropy in bits of the item
-    distribution, exact for groups with at most ``exact_limit`` distinct
-    items, estimated from ``projections`` stable projections otherwise.
-
-    One Python stage reads each row once; its merged task summaries are
-    checkpointed, and a second Python stage sketches the exact counts of
-    groups that proved too large.
-    """
-    ship_library()
-    grp = F.lit("") if group is None else group
-    src = df.select(grp.cast("string").alias("grp"), item.alias("h"))
-    parts = src.mapInArrow(_sketch_task(projections, exact_limit), SKETCH_SCHEMA)
-    merged = checkpointed(parts.groupBy("kind", "grp", "h", "j").agg(F.sum("v").alias("v")))
-    exact_rows = merged.where(F.col("kind") == "e")
-    stats = merged.where(F.col("kind") != "s").groupBy("grp").agg(
-        F.sum(F.when(F.col("kind") == "t", F.col("v"))).cast("bigint").alias("packets"),
-        F.max(F.col("kind") == "b").alias("big"),
-        F.count(F.when(F.col("kind") == "e", F.lit(1))).alias("items"),
-        E.entropy_of(F.when(F.col("kind") == "e", F.col("v")).cast("bigint")).alias("exact_entropy"),
-    )
-    large = stats.where(F.col("big") | (F.col("items") > F.lit(exact_limit))).select("grp", "packets")
-    converted = exact_rows.join(large.select("grp"), "grp", "left_semi").select("grp", "h", "v").mapInArrow(
-        _convert_task(projections), SKETCH_SCHEMA
-    )
-    projections_sum = (
-        merged.where(F.col("kind") == "s")
-        .unionByName(converted)
-        .groupBy("grp", "j")
-        .agg(F.sum("v").alias("y"))
-    )
-    estimate = (
-        projections_sum.join(large, "grp")
-        .groupBy("grp")
-        .agg(F.avg(F.exp(F.col("y") / F.col("packets"))).alias("m"))
-        .select("grp", (-F.log(F.col("m")) / F.lit(math.log(2))).alias("estimate"))
-    )
-    joined = stats.join(estimate, "grp", "left")
-    bound = F.log2(F.greatest(F.col("packets").cast("double"), F.lit(1.0)))
-    sketched = F.least(F.greatest(F.col("estimate"), F.lit(0.0)), bound)
-    return joined.select(
-        "grp", "packets", F.when(F.col("estimate").isNull(), F.col("exact_entropy")).otherwise(sketched).alias("entropy")
-    )
+def hashed_entropy(df: DataFrame, group: Column, item: Column) -> DataFrame:
+    """``grp, packets, entropy`` per group: the entropy in bits of its hashed items."""
+    counts = df.select(group.alias("grp"), item.alias("h")).groupBy("grp", "h").agg(F.count("*").alias("n"))
+    return counts.groupBy("grp").agg(F.sum("n").alias("packets"), E.entropy_of("n").alias("entropy"))
 
 
-def global_sketched_entropy(df: DataFrame, item: Column, **kw) -> DataFrame:
+def global_hashed_entropy(df: DataFrame, item: Column) -> DataFrame:
     """One row, ``total_packets, entropy``; ``0, 0.0`` for no input."""
-    per = sketched_entropy(df, None, item, **kw)
-    return per.agg(
-        F.coalesce(F.sum("packets"), F.lit(0)).cast("bigint").alias("total_packets"),
+    return hashed_entropy(df, F.lit(""), item).agg(
+        F.coalesce(F.sum("packets"), F.lit(0)).alias("total_packets"),
         F.coalesce(F.max("entropy"), F.lit(0.0)).alias("entropy"),
     )
 

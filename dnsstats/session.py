@@ -75,3 +75,15 @@ def checkpointed(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df, purpose: str):
+    """``df`` written to the shared folder as Parquet and read back.
+
+    For small tables that decide which rows of a large one are read: Spark
+    then knows their real size when it plans the join, and sends them to the
+    large table's tasks instead of shuffling it.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

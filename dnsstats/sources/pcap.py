@@ -37,8 +37,10 @@ REJECTED_CODECS = (".lz4", ".snappy")
 FILE_HEADER = 24
 RECORD_HEADER = 16
 CHUNK = 1 << 20
-# A captured length above this is treated as a corrupt record header.
-MAX_RECORD = 1 << 28
+# Lengths in headers are unsigned; larger ones count as this, the largest a column holds.
+MAX_LENGTH = (1 << 31) - 1
+# The part of the header's last field that names the link type; the rest describes checksums.
+LINK_TYPE_BITS = 0x03FFFFFF
 
 
 try:
@@ -69,12 +71,6 @@ def codec_for(path: str) -> str | None:
     return None
 
 
-def is_compressed_name(path: str) -> bool:
-    """True if the path ends in any compression extension, supported or not."""
-    lower = path.lower()
-    return any(lower.endswith(ext) for ext in (*CODECS, *REJECTED_CODECS))
-
-
 class _Stream:
     """``read(n)`` over an iterator of byte chunks; ``cut`` tells whether a
     compressed stream ended before its end marker."""
@@ -115,28 +111,25 @@ def _decompressed(raw: Iterable[bytes], codec: str, state: _Stream) -> Iterator[
 
     magic = {"gzip": b"\x1f\x8b", "bzip2": b"BZh", "zstd": b"\x28\xb5\x2f\xfd"}.get(codec)
     d = new()
-    done = False
+    rest = b""  # bytes after a finished member, too few yet to tell whether another one follows
     try:
         for chunk in raw:
-            data = chunk
-            while data and not done:
+            data, rest = rest + chunk, b""
+            while data:
+                if d.eof:
+                    if magic and len(data) < len(magic) and magic.startswith(data):
+                        rest = data
+                        break
+                    if not magic or not data.startswith(magic):
+                        return
+                    d = new()
                 out = d.decompress(data)
                 if out:
                     yield out
-                if d.eof:
-                    rest = d.unused_data
-                    if magic is not None and rest.startswith(magic):
-                        d = new()
-                        data = rest
-                    else:
-                        done = True
-                else:
-                    data = b""
-            if done:
-                break
+                data = d.unused_data if d.eof else b""
     except (zlib.error, OSError, ValueError, EOFError, _ZstdError) as exc:
         raise BadCapture("bad_format", f"invalid {codec} data ({exc})") from None
-    if not done and not d.eof:
+    if not d.eof:
         state.cut = True
 
 
@@ -206,8 +199,8 @@ class CaptureReader:
         endian, self.byte_order, self.precision = MAGIC[head[:4]]
         self._endian = endian
         _, _, _, _, snaplen, network = struct.unpack(endian + "HHiIII", head[4:])
-        self.snaplen = snaplen
-        self.link_type = network
+        self.snaplen = min(snaplen, MAX_LENGTH)
+        self.link_type = network & LINK_TYPE_BITS
 
     def records(self) -> Iterator[tuple[int, int, bytes]]:
         if self.link_type is None:
@@ -224,16 +217,13 @@ class CaptureReader:
                 status = "truncated"
                 break
             sec, frac, incl, orig = unpack(rh)
-            if incl > MAX_RECORD:
-                status = "truncated"
-                break
             frame = read(incl)
             if len(frame) < incl:
                 status = "truncated"
                 break
             self.records_read += 1
             micros = sec * 1_000_000 + (frac // 1000 if nanos else frac)
-            yield micros, orig, frame
+            yield micros, min(orig, MAX_LENGTH), frame
         if self._stream.cut:
             status = "truncated"
         self.status = status

@@ -4,6 +4,7 @@ import bz2
 import datetime
 import gzip
 import os
+import struct
 import zlib
 
 import pytest
@@ -220,3 +221,45 @@ def test_validation_and_summary_match_a_direct_read(spark, data_root):
         assert (s.records, s.cut_records) == (records, cut)
         to_micros = lambda ts: None if ts is None else round((ts - epoch).total_seconds() * 1_000_000)
         assert (to_micros(s.first_ts), to_micros(s.last_ts)) == (first, last)
+
+
+@pytest.mark.parametrize("codec", [gzip.compress, bz2.compress])
+@pytest.mark.parametrize("before", [0, 1, 2])
+def test_members_that_end_at_a_chunk_boundary(codec, before):
+    first, second = codec(_capture_of(3)[:60]), codec(_capture_of(3)[60:])
+    packed, cut = first + second, len(first) + before
+    name = "x.pcap.gz" if codec is gzip.compress else "x.pcap.bz2"
+    reader = pcap.CaptureReader(name, [packed[:cut], packed[cut:]])
+    assert len(list(reader.records())) == 3 and reader.status == "ok"
+
+
+def test_largest_header_values_fit_their_columns(spark):
+    # Made up: every unsigned length at its maximum, beside an ordinary file.
+    data = bytearray(_capture_of(2))
+    data[16:20] = data[20:24] = data[36:40] = b"\xff" * 4
+    files = _files_df(spark, [("odd.pcap", bytes(data)), ("good.pcap", _capture_of(2))])
+    rows = CAP.scan_frames(files).collect()
+    assert sorted(r.path for r in rows) == ["good.pcap"] * 2 + ["odd.pcap"] * 2
+    assert max(r.orig_len for r in rows) == 2**31 - 1
+
+
+def test_long_records_do_not_end_a_file():
+    long = b"x" * (300 << 20)
+    head, record = _capture_of(1)[:24], _capture_of(1)[24:]
+    chunks = [head, struct.pack("<IIII", 1, 0, len(long), len(long)), long, record]
+    assert [len(frame) for _, _, frame in pcap.CaptureReader("x.pcap", chunks).records()][0] == len(long)
+
+
+def _capture_of(n: int) -> bytes:
+    return G.capture([(i, 0, _query()) for i in range(n)])
+
+
+def test_an_empty_redelivery_replaces_nothing(spark):
+    files = _files_df(spark, [("a.pcap", _capture_of(1)), ("a.pcap", b"")])
+    assert [r.length for r in CAP.latest_deliveries(files).collect()] == [len(_capture_of(1))]
+
+
+def test_file_bytes_are_not_shuffled_to_choose_deliveries(spark, data_root):
+    files = spark.read.parquet(os.path.join(data_root, "sf0.1", "capture_files.parquet"))
+    plan = CAP.latest_deliveries(files)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

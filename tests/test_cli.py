@@ -42,7 +42,7 @@ def test_report_over_a_folder(spark, scratch, capsys):
     assert cli.main([folder, "2", out], spark=spark) == 0
     captured = capsys.readouterr()
     assert "(tunnel.net,2.0)" in captured.out
-    assert "TOTAL NUMBER OF PACKETS:7" in captured.out
+    assert "Packets with a name: 7" in captured.out
     assert "c.pcap" in captured.err and "bad_format" in captured.err
     part = [p for p in os.listdir(out) if p.startswith("part-")]
     assert len(part) == 1

@@ -28,29 +28,15 @@ def zipf(spark):
     return spark.createDataFrame(rows, "grp string, name string").repartition(4)
 
 
-def test_stable_draws_are_deterministic():
-    h = np.array([1, -5, 2**62], dtype=np.int64)
-    assert np.array_equal(S.stable_draws(h, 64), S.stable_draws(h, 64))
-
-
-def test_sketch_estimates_entropy(zipf):
-    pdf = zipf.toPandas()
-    got = {
-        r.grp: (r.packets, r.entropy)
-        for r in S.sketched_entropy(zipf, F.col("grp"), S.item_hash("name"), exact_limit=0).collect()
-    }
-    for g, part in pdf.groupby("grp"):
-        exact = _exact_entropy(part["name"].value_counts().to_numpy())
-        packets, est = got[g]
-        assert packets == len(part)
-        assert abs(est - exact) <= max(0.03 * exact, 0.15)
-
-
-def test_small_groups_are_exact(zipf):
-    pdf = zipf.toPandas()
-    got = {r.grp: r.entropy for r in S.sketched_entropy(zipf, F.col("grp"), S.item_hash("name")).collect()}
-    for g, part in pdf.groupby("grp"):
-        assert got[g] == pytest.approx(_exact_entropy(part["name"].value_counts().to_numpy()), abs=1e-9)
+def test_hashed_entropy_holds_for_groups_of_every_size(spark, zipf):
+    one_name = spark.createDataFrame([("single", "n")] * 3, zipf.schema)
+    many = spark.range(200_000).select(F.lit("many").alias("grp"), F.col("id").cast("string").alias("name"))
+    rows = S.hashed_entropy(zipf.unionByName(one_name).unionByName(many), F.col("grp"), S.item_hash("name")).collect()
+    got = {r.grp: (r.packets, r.entropy) for r in rows}
+    for g, part in zipf.toPandas().groupby("grp"):
+        assert got[g] == (len(part), pytest.approx(_exact_entropy(part["name"].value_counts().to_numpy()), abs=1e-9))
+    assert got["single"] == (3, 0.0)
+    assert got["many"] == (200_000, pytest.approx(math.log2(200_000), abs=1e-6))
 
 
 def test_heavy_hitters_guarantee(zipf):

@@ -88,3 +88,15 @@ def test_conditional_entropy_takes_label_arrays(spark):
     )
     got = {r.suffix: r.entropy for r in E.conditional_entropy(arrays, 2, name_col="labels").collect()}
     assert got == {"x.com": 1.0}
+
+
+def test_url_host_takes_any_authority(spark):
+    urls = {
+        "http://a_b.example.com:80/x y|z%": "a_b.example.com",
+        "https://user:pw@bücher.example/?q=a@b": "bücher.example",
+        "ftp://[2001:db8::1]:21/": "[2001:db8::1]",
+        "http:///nothing": None,
+        "no url": None,
+    }
+    table = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r.url: r.host for r in table.select("url", N.url_host("url").alias("host")).collect()} == urls
