@@ -2,10 +2,10 @@
 
 A log row is an event on one message of a conversation: ``message`` (the
 whole text), ``delta`` (a streamed piece that is appended), ``edit`` (a new
-text) or ``regenerate`` (the text starts afresh; deltas follow).  Folding the
-events in sequence gives each message's final text.  Messages are folded and
-rendered one by one, so a conversation of any length is spread over the
-cluster; only its final order is a sort.
+text), ``regenerate`` (the text starts afresh; deltas follow) or ``turn`` (a
+finished message of its own).  The log is partitioned by conversation, sorted
+by sequence and folded into final messages as it streams by, so one shuffle
+is enough and memory holds one message, not a conversation.
 
 A rendered turn is ``<turn>role</role>text</turn>``.  Where a role or text
 holds one of these marks itself, a backslash after its ``<`` breaks the mark,
@@ -19,7 +19,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARKS = ("<turn>", "</role>", "</turn>")
@@ -28,15 +28,34 @@ ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 
 def turn_events(turns: DataFrame) -> DataFrame:
-    """One ``message`` event per row of a table of finished turns
+    """One ``turn`` event per row of a table of finished turns
     (``conv_id``, ``turn``, ``role``, ``text``).
 
     Rows with the same turn number are turns of their own, in order of role
     and text; a missing number comes first.
     """
-    same = Window.partitionBy("conv_id", "turn").orderBy("role", "text")
-    message = F.struct(F.col("turn"), F.row_number().over(same).alias("copy"))
-    return turns.select("conv_id", message.alias("message"), F.lit(0).alias("seq"), F.lit("message").alias("kind"), "role", "text")
+    turn = F.col("turn").alias("message")
+    return turns.select("conv_id", turn, F.lit(0).alias("seq"), F.lit("turn").alias("kind"), "role", "text")
+
+
+def fold(events: Iterable[tuple]) -> Iterator[tuple]:
+    """``(conv_id, message, role, text)`` of each message, from its events in order."""
+    current, last, role, parts = None, None, "", []
+    for conv_id, message, *event in events:
+        _, kind, new_role, text = event
+        if current != (conv_id, message) or kind == "turn":
+            if current is not None:
+                yield *current, role, "".join(parts)
+            current, role, parts = (conv_id, message), "", []
+        elif event == last:
+            continue
+        if kind != "delta":
+            parts = []
+        parts.append(text or "")
+        role = role if new_role is None else new_role
+        last = event
+    if current is not None:
+        yield *current, role, "".join(parts)
 
 
 def final_messages(events: DataFrame) -> DataFrame:
@@ -45,22 +64,37 @@ def final_messages(events: DataFrame) -> DataFrame:
     ``message`` is any sortable value that orders a conversation's messages;
     ``seq`` orders the events.  The text is that of the last event that sets
     it, followed by the deltas after it.  The role is the last one given.  Null
-    texts and roles are empty.  An event logged twice under one ``seq`` counts once.
+    texts and roles are empty.  An event logged twice under one ``seq`` counts once,
+    but each ``turn`` event is a message of its own.
+
+    Each conversation comes out whole, in order, in one partition.
     """
-    event = F.struct("seq", "kind", "role", "text")
-    log = F.array_sort(F.collect_set(event))
-    folded = events.groupBy("conv_id", "message").agg(log.alias("log"))
-    roles = F.filter("log", lambda e: e["role"].isNotNull())
-    start = F.struct(F.lit("").alias("text"))
-    text = F.aggregate(
-        "log",
-        start,
-        lambda so_far, e: F.struct(
-            F.concat(F.when(e["kind"] == "delta", so_far["text"]).otherwise(""), F.coalesce(e["text"], F.lit(""))).alias("text")
-        ),
-    )
-    role = F.coalesce(F.get(roles, F.size(roles) - 1)["role"], F.lit(""))
-    return folded.select("conv_id", "message", role.alias("role"), text["text"].alias("text"))
+
+    def batches(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = []
+
+        def rows() -> Iterator[tuple]:
+            for batch in source:
+                types[:] = [batch.schema.field(c).type for c in ("conv_id", "message", "role", "text")]
+                yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+
+        def packed(messages: list[tuple]) -> pa.RecordBatch:
+            columns = [pa.array(c, t) for c, t in zip(zip(*messages, strict=True), types, strict=True)]
+            return pa.RecordBatch.from_arrays(columns, ["conv_id", "message", "role", "text"])
+
+        done, chars = [], 0
+        for message in fold(rows()):
+            done.append(message)
+            chars += len(message[-1])
+            if len(done) == 5000 or chars > 4_000_000:
+                yield packed(done)
+                done, chars = [], 0
+        if done:
+            yield packed(done)
+
+    log = events.select("conv_id", "message", "seq", "kind", F.col("role").cast("string"), F.col("text").cast("string"))
+    ordered = log.repartition("conv_id").sortWithinPartitions(*log.columns)
+    return ordered.mapInArrow(batches, log.select("conv_id", "message", "role", "text").schema)
 
 
 def escaped(text: Column) -> Column:
@@ -101,26 +135,26 @@ def digests(turns: DataFrame) -> DataFrame:
 
     ``n_turns``; ``turns_sha256`` of role, newline, text, newline per turn;
     ``loss_chars`` and ``loss_sha256`` of the text under the loss mask, without
-    escapes; ``formatted_chars``.  Turns stream through in order, so a long
-    conversation takes no more memory than a short one.
+    escapes; ``formatted_chars``.  ``turns`` has each conversation in order in
+    one partition, as ``final_messages`` leaves it.  Turns stream through, so
+    a long conversation takes no more memory than a short one.
     """
 
     def batches(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, done, started = None, [], False
+        current, done = None, []
         for batch in source:
-            for row in batch.to_pylist():
-                if not started or row["conv_id"] != current["conv_id"]:
-                    if started:
+            for conv_id, *turn in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if current is None or conv_id != current["conv_id"]:
+                    if current is not None:
                         done.append(finished(current))
-                    started, current = True, new_digest(row["conv_id"])
-                add_turn(current, row["formatted"], row["loss_start"], row["loss_end"])
+                    current = new_digest(conv_id)
+                add_turn(current, *turn)
             yield pa.RecordBatch.from_pylist(done, DIGEST)
             done = []
-        if started:
+        if current is not None:
             yield pa.RecordBatch.from_pylist([finished(current)], DIGEST)
 
-    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "message").drop("message")
-    return ordered.select(F.col("conv_id").cast("long"), "formatted", "loss_start", "loss_end").mapInArrow(
+    return turns.select(F.col("conv_id").cast("long"), "formatted", "loss_start", "loss_end").mapInArrow(
         batches,
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
     )
