@@ -21,6 +21,7 @@ from dnsstats.functions import names as N
 from dnsstats.operators import counts as C
 
 NAME = C.NAME
+SALTS = 32  # join keys that the rows of one suffix are dealt over
 
 
 def _cols(by) -> list[str]:
@@ -101,13 +102,20 @@ def name_suffix_join(df: DataFrame, k: int, name_col: str = NAME) -> DataFrame:
     """Each eligible canonical name's count with the total of its suffix.
 
     An inner equi-join of the name counts with the suffix totals derived from
-    them.  The suffix side has one row per suffix; adaptive execution
-    broadcasts it when its measured size is small, and splits a suffix that
-    holds a large share of the names when it is not.
+    them.  The names of a suffix are dealt over ``SALTS`` join keys by their
+    hash, so one that holds a large share of all names meets its total in many
+    tasks.  A total is repeated only for the keys that its names use.
     """
-    names = C.name_suffix_counts(df, k, name_col)
-    totals = names.groupBy("suffix").agg(F.sum("name_count").alias("suffix_count"))
-    return names.join(totals, "suffix", "inner").select("suffix", "fqdn", "name_count", "suffix_count")
+    salt = F.pmod(F.xxhash64("fqdn"), F.lit(SALTS)).cast("int")
+    names = C.name_suffix_counts(df, k, name_col).withColumn("salt", salt)
+    used = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("salt")))
+    totals = names.groupBy("suffix").agg(F.sum("name_count").alias("suffix_count"), used.alias("used"))
+    salts = F.filter(
+        F.sequence(F.lit(0), F.lit(SALTS - 1)),
+        lambda i: F.call_function("shiftright", F.col("used"), i).bitwiseAND(F.lit(1)) == F.lit(1),
+    )
+    repeated = totals.select("suffix", "suffix_count", F.explode(salts).alias("salt"))
+    return names.join(repeated, ["suffix", "salt"], "inner").select("suffix", "fqdn", "name_count", "suffix_count")
 
 
 def name_contributions(df: DataFrame, k: int, name_col: str = NAME) -> DataFrame:

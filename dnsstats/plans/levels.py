@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dnsstats.operators import counts as C
 from dnsstats.operators import entropy as E
 from dnsstats.operators.ranking import rank_key
+from dnsstats.session import written
 
 
 def entropy_levels(df: DataFrame, name_col: str = C.NAME) -> DataFrame:
@@ -42,16 +43,25 @@ def high_entropy_drilldown(df: DataFrame, threshold: float = 3.0, name_col: str
     ancestor suffix are above the threshold.  Each hot suffix lists its
     ancestors (one row per level above it), those are matched against the hot
     suffixes with an equi-join, and a suffix is kept when all of them match.
+    The hot suffixes are computed once and saved.  Most of them can share one
+    ancestor, such as ``com``, so they meet it under several join keys.
     """
     levels = E.conditional_entropy_all_levels(df, name_col, min_level=1)
-    hot = levels.where(rank_key("entropy") > F.lit(float(threshold))).select("k", "suffix", "entropy")
+    hot = written(
+        levels.where(rank_key("entropy") > F.lit(float(threshold))).select("k", "suffix", "entropy"), "hot-suffixes"
+    )
     ancestors = hot.where(F.col("k") > F.lit(1)).select(
         "k",
         "suffix",
+        F.pmod(F.xxhash64("suffix"), F.lit(E.SALTS)).cast("int").alias("salt"),
         F.explode(F.sequence(F.lit(1), F.col("k") - F.lit(1))).alias("j"),
     ).withColumn("ancestor", F.call_function("substring_index", F.col("suffix"), F.lit("."), -F.col("j")))
-    hot_keys = hot.select(F.col("k").alias("j"), F.col("suffix").alias("ancestor"))
-    matched = ancestors.join(hot_keys, ["j", "ancestor"], "inner").groupBy("k", "suffix").agg(
+    hot_keys = hot.select(
+        F.col("k").alias("j"),
+        F.col("suffix").alias("ancestor"),
+        F.explode(F.sequence(F.lit(0), F.lit(E.SALTS - 1))).alias("salt"),
+    )
+    matched = ancestors.join(hot_keys, ["j", "ancestor", "salt"], "inner").groupBy("k", "suffix").agg(
         F.count(F.lit(1)).alias("hot_ancestors")
     )
     deep = hot.join(matched, ["k", "suffix"], "inner").where(F.col("hot_ancestors") == F.col("k") - F.lit(1))

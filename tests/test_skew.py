@@ -4,6 +4,7 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from dnsstats.operators import counts as C
 from dnsstats.operators import entropy as E
@@ -52,6 +53,21 @@ def test_join_and_top_names_under_skew(skewed):
     assert hot == sorted(f"x{i}.tunnel.net" for i in range(3000))[:3]
 
 
+def test_a_hot_suffix_meets_its_total_in_several_tasks(spark, skewed):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        hot = E.name_suffix_join(skewed[0], 2).where("suffix = 'tunnel.net'")
+        rows = hot.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(r["count"] for r in rows) == 3000
+    assert len(rows) > 3 and max(r["count"] for r in rows) < 1500
+
+
 def test_counts_are_combined_before_the_shuffle(skewed):
     df, _ = skewed
     plan = E.conditional_entropy(df, 2)._jdf.queryExecution().executedPlan().toString()
