@@ -9,6 +9,7 @@ values never share one.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import hmac
 import re
@@ -19,23 +20,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from dnsstats.llm.people import GIVEN, GIVEN_NAMES, people
 from dnsstats.llm.tables import by_sorting, matched, saved
 
-# Given names that are detected, and that replace each other, by script and gender.
-GIVEN_NAMES = {
-    "latin female": "Anna Maria Emma Laura Julia Sofia Clara Elena Marta Alice Claire Ingrid Lucy Sarah Emily Carmen Sophie Lena",
-    "latin male": "Thomas Peter David Daniel Michael Robert James Carlos Miguel Pierre Louis Hans Karl Stefan Andrew John Paul Diego",
-    "cyrillic female": "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана",
-    "cyrillic male": "Иван Пётр Алексей Дмитрий Сергей Николай Михаил Андрей",
-}
-TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Señor|Señora|Monsieur|Madame"
+# What made-up surnames are put together from, and of how many pieces.
 SYLLABLES = {
-    "latin": "bar ber dal den fel gar hol kan lam mar nor pel ran ros sal ten tor val wen zim",
-    "cyrillic": "бар бел вол гор дан кар лан мар нов пел ром сар тал тур чер",
+    "latin": (4, "bar ber dal den fel gar hol kan lam mar nor pel ran ros sal ten tor val wen zim"),
+    "cyrillic": (4, "бар бел вол гор дан кар лан мар нов пел ром сар тал тур чер"),
+    "greek": (4, "βαρ γαλ δεν καρ λαμ μαν νικ παλ ραν σαρ ταλ φιλ"),
+    "arabic": (4, "با دا را سا فا كا لا ما نا وا بي دي ري سي"),
+    "hebrew": (4, "בר גל דן הר זמ טל כר לב מר נו פל רון"),
+    "devanagari": (4, "का गा दे ना पा बा मा रा ला वा सा हा"),
+    "han": (3, "安 柏 春 德 恩 凡 光 恒 嘉 康 乐 茂 宁 鹏 清 仁 山 泰 维 祥 逸 远 泽 忠"),
+    "hangul": (3, "강 건 경 규 나 도 라 미 배 선 수 연 영 우 윤 재 주 진 태 하"),
+}
+SCRIPTS = {
+    "cyrillic": "\u0400-\u052f", "greek": "\u0370-\u03ff\u1f00-\u1fff", "arabic": "\u0600-\u06ff", "hebrew": "\u0590-\u05ff",
+    "devanagari": "\u0900-\u097f", "han": "\u3040-\u30ff\u4e00-\u9fff", "hangul": "\uac00-\ud7a3",
 }
-ALL_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
-CAPITALISED = r"[^\W\d_a-zß-ÿа-яё][^\W\d_A-ZÀ-ÞА-ЯЁ]+(?:-[^\W\d_a-zß-ÿа-яё][^\W\d_A-ZÀ-ÞА-ЯЁ]+)?"
-PERSON = re.compile(rf"(?<!\w)(?:(?:{TITLES})\.? (?:({ALL_GIVEN}) )?({CAPITALISED})|({ALL_GIVEN})(?!\w)(?: ({CAPITALISED}))?)")
 EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}")
 NUMERIC = re.compile(
     r"(?<![\w.])(?:(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)"
@@ -54,16 +56,7 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     if "@" in text:
         found += [(*m.span(), "email") for m in EMAIL.finditer(text)]
     found += [(*m.span(), (m.lastgroup or "").rstrip("2")) for m in NUMERIC.finditer(text)]
-    surnames = set()
-    for m in PERSON.finditer(text):
-        for group, kind in ((1, "given"), (2, "surname"), (3, "given"), (4, "surname")):
-            if m[group]:
-                kind = "given" if kind == "surname" and m[group] in GIVEN else kind
-                found.append((*m.span(group), kind))
-                surnames |= {m[group]} if kind == "surname" else set()
-    if surnames:  # later mentions by surname alone
-        again = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(surnames)))})(?!\w)")
-        found += [(*m.span(), "surname") for m in again.finditer(text)]
+    found += people(text)
     kept, end = [], 0
     for entity in sorted(set(found), key=lambda e: (e[0], -e[1])):
         if entity[0] >= end:
@@ -72,9 +65,6 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     return kept
 
 
-GIVEN = {name: group for group, names in GIVEN_NAMES.items() for name in names.split()}
-
-
 def stream(key: bytes, *parts: object) -> Iterator[int]:
     """An endless series of 16-bit numbers that follows from the key and the parts."""
     message, block = "\0".join(map(str, parts)).encode(), 0
@@ -105,15 +95,22 @@ def same_shape(value: str, numbers: Iterator[int]) -> str:
     return "".join(made)
 
 
+@functools.cache
+def keyed_order(group: str, key: bytes) -> list[str]:
+    """The given names of one script and gender in an order that follows from the key."""
+    return sorted(GIVEN_NAMES[group], key=lambda n: hmac.new(key, n.encode(), hashlib.sha256).digest())
+
+
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     """The made-up value that replaces ``value``; another one for each ``attempt``."""
     numbers = stream(key, kind, value, attempt)
     if kind == "given":  # a keyed order of the names of this gender and script; each is replaced by the next
-        names = sorted(GIVEN_NAMES[GIVEN[value]].split(), key=lambda n: hmac.new(key, n.encode(), hashlib.sha256).digest())
+        names = keyed_order(GIVEN[value], key)
         return names[(names.index(value) + 1) % len(names)]
     if kind == "surname":
-        parts = SYLLABLES["cyrillic" if re.search("[А-Яа-яЁё]", value) else "latin"].split()
-        return "".join(parts[next(numbers) % len(parts)] for _ in range(4 + attempt)).capitalize()
+        script = next((name for name, letters in SCRIPTS.items() if re.search(f"[{letters}]", value)), "latin")
+        pieces, parts = SYLLABLES[script][0], SYLLABLES[script][1].split()
+        return "".join(parts[next(numbers) % len(parts)] for _ in range(pieces + attempt)).capitalize()
     if kind == "email":
         name, domain = value.rsplit("@", 1)
         host = "".join(f"{next(numbers):04x}" for _ in range(3))

@@ -221,6 +221,37 @@ def test_surrogates_keep_identity_and_format(spark, empty):
     assert surrogates.replace_personal_data(empty, "key").count() == 0
 
 
+# Made-up people.  None of the first names or surnames is in the lists; all but the last two stand in a context that shows a name.
+UNLISTED = [
+    ("My name is {}.", "Xolani Zwide"),
+    ("Best regards,\n{}", "Tavish Orrin"),
+    ("From: {} <q@example.org>", "Quillon Ferrax"),
+    ("When {} said so, the Supreme Court said no.", "Ysolde Marchbanks"),
+    ("Later {}, 34, moved out.", "Ottoline Vesey"),
+    ("Ich heiße {} und wohne hier.", "Gerlinde Pfahl"),
+    ("Меня зовут {}.", "Ярополк Берёзов"),
+    ("我叫{}。", "诸葛亮"),
+    ("मेरा नाम {} है", "गोपाल"),
+    ("Then {} (born 1950) left.", "Caoimhe Drennan"),
+    ("We met {} at the harbour.", "Evadne Thrupp"),
+    ("The house of {} is old.", "Ludovic Zamoyl"),
+]
+
+
+def test_people_are_found_without_titles():
+    # Made-up people.
+    for name in ("Jennifer Smith", "William Brown", "Fatima Khan", "Μαρία Παπαδοπούλου", "فاطمة الزهراني"):
+        text = f"Yesterday {name} went home."
+        assert " ".join(text[i:j] for i, j, _ in surrogates.entities(text)) == name
+    for text in ("In May the White House told the New York Times.", "Dear Customer, I am German.", "The Supreme Court said no."):
+        assert surrogates.entities(text) == []
+    found = 0
+    for frame, name in UNLISTED:
+        text = frame.format(name)
+        found += " ".join(text[i:j] for i, j, kind in surrogates.entities(text) if kind == "surname") == name
+    assert found >= 10  # nothing tells the last two from places
+
+
 def test_events_fold_into_final_messages(spark):
     # Made-up chat events.
     log = [
