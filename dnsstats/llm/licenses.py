@@ -1,14 +1,15 @@
 """Finding licence notices with a trained paragraph classifier.
 
-A logistic regression over hashed words and word pairs gives each paragraph
-(line) the probability of every licence family and of being no notice.  It is
-trained on notices made from the templates below and on a bounded sample of the
-corpus's own paragraphs.  A predicted family counts only if the paragraph also
-holds one of its templates.
+A notice holds one of its family's templates, word by word; neighbouring lines
+are read as one paragraph, without comment marks.  A logistic regression over
+hashed words and word pairs then gives the words around it the probability of
+being a notice of that family rather than none.  It is trained on notices made
+from the templates below and on a bounded sample of the corpus's own paragraphs.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,27 +24,40 @@ TEMPLATES = {
     "Apache-2.0": [
         "Apache License, Version 2.0",
         "Apache-2.0",
+        "Apache License 2.0",
+        "Apache License, v2.0",
+        "Apache Software License",
         "may not use this file except in compliance with the License. You may obtain a copy of the License at",
     ],
     "MIT": [
         "MIT License",
         "License: MIT",
         "Identifier: MIT",
+        "MIT or Apache",
+        "MIT/BSD",
+        "MIT or GPL",
+        "Apache-2.0 or MIT",
+        "Apache License, Version 2.0 or MIT",
+        "GPL or MIT",
+        "licensed under MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ],
     "BSD": [
         "BSD License",
         "BSD 2-Clause",
         "BSD 3-Clause",
+        "2-Clause BSD",
+        "3-Clause BSD",
+        "BSD-style license",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
     ],
-    "GPL": ["GNU General Public License", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3"],
-    "LGPL": ["GNU Lesser General Public License", "LGPL-2.1", "LGPL-3.0"],
+    "GPL": ["GNU General Public License", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3"],
+    "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0"],
     "AGPL": ["GNU Affero General Public License", "AGPL-3.0"],
     "MPL-2.0": ["Mozilla Public License", "MPL-2.0", "MPL 2.0"],
     "CC-BY": ["CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0"],
     "CC-BY-SA": ["CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike"],
-    "CC-BY-NC": ["CC BY-NC 4.0", "CC BY-NC 3.0", "Creative Commons Attribution-NonCommercial"],
+    "CC-BY-NC": ["CC BY-NC 4.0", "CC BY-NC 3.0", "CC BY-NC-SA", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial"],
     "CC0": ["CC0 1.0", "Creative Commons Zero", "dedicated to the public domain"],
 }
 FAMILIES = [*TEMPLATES, "none"]
@@ -52,9 +66,9 @@ FRAMES = [
     "Licensed under {}.",
     "Licensed under the {}.",
     "Released under the {}.",
-    "This work is licensed under the {}, version 3.",
-    "This file is part of a project distributed under the terms of the {}.",
-    "Copyright (c) 2019 the authors. All code here is available under {}; see the file LICENSE.",
+    "You may redistribute and modify this program under the terms of the {} as published by its authors.",
+    "The source code is subject to the terms of the {}, or any later version.",
+    "Copyright 2004 by its contributors. All rights reserved. {}; see LICENSE for details.",
     "SPDX-License-Identifier: {}",
     "You can use this text under {} International License.",
 ]
@@ -74,15 +88,15 @@ SEPARATOR = np.uint64(0x5BF03635D1C2A9E7)  # stands for the end of a paragraph
 PLAIN = bytes(ord(chr(i).lower()) if chr(i).isalnum() or i > 127 or i == 10 else 32 for i in range(128)) + bytes(range(128, 256))
 
 
-def paragraph_features(text: bytes, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Two features per word, where each paragraph starts among them, and the plain paragraphs."""
+def paragraph_features(text: bytes, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Two features per word, and where each paragraph (line) starts among them."""
     lines = text.translate(PLAIN).split(b"\n")
     words = [hashes.of(line) for line in lines]
     sizes = np.array([len(w) + 1 for w in words])
     values = np.concatenate([x for w in words for x in (w, [SEPARATOR])]).astype(np.uint64)
     pairs = np.concatenate(([SEPARATOR], values[:-1])) * FACTOR + values
     features = np.stack((values, pairs * FACTOR >> np.uint64(20)), axis=1) % np.uint64(FEATURES)
-    return features.astype(np.int64), np.cumsum(sizes) - sizes, lines
+    return features.astype(np.int64), np.cumsum(sizes) - sizes
 
 
 def scores(weights: np.ndarray, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -97,10 +111,32 @@ def probabilities(values: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def confirmed(line: bytes, family: str) -> bool:
-    """Whether the plain paragraph holds a template of the family, word by word."""
-    plain = b" " + b" ".join(line.split()) + b" "
-    return any(b" " + b" ".join(t.encode().translate(PLAIN).split()) + b" " in plain for t in TEMPLATES[family])
+# Between two words of a template: white space with at most one line end, after which a comment mark made of letters may stand.
+GAP = rb"(?: +(?:\n *(?:(?:dnl|rem) +)?)?|\n *(?:(?:dnl|rem) +)?)"
+
+
+def pattern(templates: Iterable[str]) -> re.Pattern:
+    """Finds any of the templates in plain text, also if wrapped over lines."""
+    found = (GAP.join(map(re.escape, t.encode().translate(PLAIN).split())) for t in templates)
+    return re.compile(rb"(?<![^ \n])(?:" + b"|".join(found) + rb")(?![^ \n])")
+
+
+PATTERNS = {family: pattern(templates) for family, templates in TEMPLATES.items()}
+ANY = pattern(t for templates in TEMPLATES.values() for t in templates)
+AROUND = 150  # bytes of its paragraph on each side of a template that are classified with it
+
+
+def candidates(text: bytes) -> Iterator[tuple[int, str, bytes]]:
+    """Line number, family and surrounding words of each template in ``text``."""
+    plain = text.translate(PLAIN)
+    if not ANY.search(plain):
+        return
+    for family, templates in PATTERNS.items():
+        for m in templates.finditer(plain):
+            start = max(plain.rfind(b"\n", 0, m.start()) + 1, m.start() - AROUND)
+            end = plain.find(b"\n", m.end())
+            end = min(len(plain) if end < 0 else end, m.end() + AROUND)
+            yield plain.count(b"\n", 0, m.start()), family, b" ".join(plain[start:end].split())
 
 
 def train(others: list[str], steps: int = 200, rate: float = 2.0, penalty: float = 1e-5) -> np.ndarray:
@@ -110,9 +146,9 @@ def train(others: list[str], steps: int = 200, rate: float = 2.0, penalty: float
     fifth of all examples is kept from training and sets the scale.
     """
     known = [(frame.format(t), i) for i, f in enumerate(TEMPLATES) for t in TEMPLATES[f] for frame in FRAMES]
-    none = [p for p in others if not any(confirmed(p.encode().translate(PLAIN), f) for f in TEMPLATES)]
+    none = [p for p in others if not ANY.search(p.encode().translate(PLAIN))]
     examples = known + [(text, len(TEMPLATES)) for text in none + OTHERS * 5]
-    features, starts, _ = paragraph_features("\n".join(" ".join(t.split()) for t, _ in examples).encode(), WordHashes())
+    features, starts = paragraph_features("\n".join(" ".join(t.split()) for t, _ in examples).encode(), WordHashes())
     target = np.eye(len(FAMILIES))[[family for _, family in examples]]
     sizes = np.diff(starts, append=len(features))
     share = 1 / np.bincount(target.argmax(axis=1), minlength=len(FAMILIES)).clip(1)[target.argmax(axis=1)]
@@ -147,12 +183,23 @@ def sampled_paragraphs(docs: DataFrame, n: int) -> list[str]:
     return [row["line"] for row in rows]
 
 
+def notices(text: bytes, weights: np.ndarray, hashes: WordHashes) -> list[tuple[int, str, float]]:
+    """Line number, family and probability of each template in ``text``."""
+    best: dict[tuple[int, str], float] = {}
+    for line, family, words in candidates(text):
+        features, starts = paragraph_features(words, hashes)
+        own = scores(weights, features, starts)[:, [FAMILIES.index(family), -1]]
+        best[line, family] = max(best.get((line, family), 0.0), float(probabilities(own)[0, 0]))
+    return [(*at, chance) for at, chance in sorted(best.items())]
+
+
 def license_notices(docs: DataFrame, sample: int = 2000, least: float = 0.5) -> DataFrame:
-    """One row per licence notice in ``docs`` (``doc_id``, ``text``).
+    """One row per line and family of a licence notice in ``docs`` (``doc_id``, ``text``).
 
-    Returns ``doc_id``, ``paragraph`` (line number from 0), ``family`` and its
-    ``probability``, at least ``least``.  The classifier learns what is no
-    notice from at most ``sample`` documents; all paragraphs of all documents are classified.
+    Returns ``doc_id``, ``paragraph`` (number from 0 of the line where the family's
+    template starts), ``family`` and its ``probability``, at least ``least``.  A
+    notice that names several families has a row for each.  The classifier learns what is no
+    notice from at most ``sample`` documents; all documents are searched whole.
     Null and empty texts have none; each row of a repeated document is reported.
     """
     weights = docs.sparkSession.sparkContext.broadcast(train(sampled_paragraphs(docs, sample)))
@@ -162,12 +209,8 @@ def license_notices(docs: DataFrame, sample: int = 2000, least: float = 0.5) ->
         for batch in source:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                features, starts, lines = paragraph_features(text.as_py() or b"", hashes)
-                chance = probabilities(scores(weights.value, features, starts))
-                best = chance.argmax(axis=1)
-                for i in np.flatnonzero((best < len(TEMPLATES)) & (chance.max(axis=1) >= least)).tolist():
-                    if confirmed(lines[i], FAMILIES[best[i]]):
-                        rows.append((doc_id, i, FAMILIES[best[i]], float(chance[i, best[i]])))
+                found = notices(text.as_py() or b"", weights.value, hashes)
+                rows += [(doc_id, *notice) for notice in found if notice[2] >= least]
             yield pa.RecordBatch.from_pylist([dict(zip(NOTICE.names, row, strict=True)) for row in rows], NOTICE)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))

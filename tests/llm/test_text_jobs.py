@@ -307,3 +307,33 @@ def test_license_notices(spark, docs):
     table = spark.createDataFrame(texts, "doc_id long, text string").unionByName(docs.select("doc_id", "text"))
     found = [(r["doc_id"], r["paragraph"], r["family"]) for r in licenses.license_notices(table).collect()]
     assert sorted(found) == [(1001, 1, "LGPL"), (1002, 0, "MIT")]
+
+
+# Usual file headers, wrapped as in source files; their sentences are not among the training sentences.
+HEADERS = {
+    ("Apache-2.0",): """/*
+ * Licensed to the Foundation under one or more agreements, and to You under the Apache
+ * License, Version 2.0 (the "License").
+ */""",
+    ("MIT",): """# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal
+# in the Software without restriction""",
+    ("BSD",): """// Redistribution and use in source and binary forms, with or without
+// modification, are permitted provided that the following conditions are met:""",
+    ("GPL",): """dnl This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
+dnl Public License as published by the Free Software Foundation""",
+    ("MPL-2.0",): """-- This Source Code Form is subject to the terms of the Mozilla Public
+-- License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one""",
+    ("Apache-2.0", "MIT"): "This crate is dual-licensed under MIT or Apache-2.0, at your option.",
+}
+
+
+def test_wrapped_and_double_notices_are_found():
+    from dnsstats.llm.blocks import WordHashes
+
+    weights = licenses.train(["He went home and had dinner with his family.", "The weather was fine in the north."] * 50)
+    for families, text in HEADERS.items():
+        found = {f for _, f, chance in licenses.notices(f"import os\n{text}\nx = 1".encode(), weights, WordHashes()) if chance >= 0.5}
+        assert found == set(families)
+    apart = b"Redistribution and use in source and binary forms, with or without\n\nmodification, are permitted"
+    assert list(licenses.notices(apart, weights, WordHashes())) == []
