@@ -4,6 +4,7 @@ quarantine and recovery from a stopped run."""
 import datetime
 import gzip
 
+import pytest
 from pyspark.sql import functions as F
 
 import pcapgen as G
@@ -68,6 +69,22 @@ def test_incremental_equals_full_and_skips_done_files(spark, scratch):
     assert_same_rows(spark_pdf(I.read_packet_table(spark, root)), spark_pdf(I.read_packet_table(spark, full_root)))
 
 
+@pytest.mark.parametrize("runs", [1, 2])
+def test_empty_redelivery_replaces_nothing(spark, scratch, runs):
+    t = datetime.datetime(2026, 3, 2)
+    good = _cap("a", 3)
+    rows = [(1, "s1/a.pcap", t, len(good), good), (2, "s1/a.pcap", t + datetime.timedelta(minutes=1), 0, b"")]
+    files = spark.createDataFrame(rows, SCHEMA)
+    root = scratch + "/empty"
+    if runs == 2:
+        I.ingest(files.where("file_id = 1"), root)
+    I.ingest(files, root)
+    assert I.read_packet_table(spark, root).count() == 3
+    assert [(r.path, r.status) for r in I.quarantine(spark, root).collect()] == [("s1/a.pcap", "empty")]
+    assert I.read_manifest(spark, root).count() == 2
+    assert I.pending_deliveries(files, I.read_manifest(spark, root)).count() == 0
+
+
 def test_stopped_run_is_redone_without_duplicates(spark, scratch):
     files = _files(spark)
     root = scratch + "/crash"
