@@ -3,8 +3,8 @@
 Texts become templates: numbers, units and names turn into typed
 placeholders, other words are lower-cased.  Five-token windows of the
 templates are looked up in a hash table of the benchmark's windows.  A
-document that holds at least 0.8 of an item's windows holds the item, if its
-slots agree: one value of the item must stand for one value of the document.
+document that holds at least 0.8 of an item's windows holds the item, if most
+of the item's values are unchanged or change alike.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ DIGITS = re.compile(r"\d+(?:[.,]\d+)*+")
 # A capitalised word inside a sentence.
 CAPITAL = re.compile(r"(?<=[^\W_][ ,]) ?([^\W\d_a-zß-öø-ÿ][^\W\d_A-ZÀ-ÞЀ-Я]+)(?!\w)")
 TOKEN = re.compile(rf"[^\W_]+|[{NUMBER}{UNIT}{NAME}]")
+POINTING_BACK = {("of", "them"), ("of", "these"), ("of", "those"), ("de", "ellos"), ("de", "ellas"), ("d", "entre"), ("von", "ihnen")}
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BENCHMARK_CHARS = 16_000_000  # characters of benchmark text looked up in one pass over the documents
 
@@ -75,20 +76,36 @@ def window_hashes(tokens: list[str], hashes: TokenHashes, width: int) -> np.ndar
     return total
 
 
-def consistent(places: dict[int, list[int]], item: list[str | None], doc: list[str | None], width: int) -> bool:
-    """Whether every value of the item stands for one value of the document.
+def consistent(
+    places: dict[int, list[int]], item: list[str | None], words: list[str], doc: list[str | None], width: int
+) -> bool:
+    """Whether the document's values suit the item: most are unchanged, or most change alike.
 
     ``places`` has the document positions of each item window.  Each window is
     read at the shift between item and document that most windows share.
+    ``words`` is the item's template.  A value changes alike if it stands for one
+    value wherever it has the same role, told by the unit or word after it: in
+    "2 apples for 2 dollars" the two numbers are free of each other.  A number that
+    points back ("3 of them") must repeat a value that its number stands for.
     """
     shifts = Counter(at - i for i, found in places.items() for at in found)
-    meaning: dict[str, set[str]] = defaultdict(set)
+    pairs: dict[int, str | None] = {}
     for i, found in places.items():
         shift = max((at - i for at in found), key=lambda s: (shifts[s], -s))
-        for k in range(i, i + width):
-            if item[k] is not None:
-                meaning[item[k]].add(doc[k + shift])
-    return all(len(values) == 1 for values in meaning.values())
+        pairs |= {k: doc[k + shift] for k in range(i, i + width) if item[k] is not None}
+    if 2 * sum(item[k] == value for k, value in pairs.items()) > len(pairs):
+        return True
+    roles: dict[tuple, Counter] = defaultdict(Counter)
+    meaning: dict[str | None, set[str | None]] = defaultdict(set)
+    back = {k for k in pairs if words[k] == NUMBER and tuple(words[k + 1 : k + 3]) in POINTING_BACK}
+    for k in pairs.keys() - back:
+        following = (item[k + 1] or words[k + 1]) if words[k] == NUMBER and k + 1 < len(words) else ""
+        roles[item[k], following][pairs[k]] += 1
+        meaning[item[k]].add(pairs[k])
+    if any(item[k] in meaning and pairs[k] not in meaning[item[k]] for k in back):
+        return False
+    alike = sum(max(values.values()) for values in roles.values())
+    return 2 * alike > len(pairs) - len(back) or len(pairs) == len(back)
 
 
 def find_in_documents(docs: DataFrame, items: list[tuple[int, str]], width: int, share: float) -> DataFrame:
@@ -118,7 +135,7 @@ def find_in_documents(docs: DataFrame, items: list[tuple[int, str]], width: int,
         for i in found:
             if len(found[i]) >= share * sizes[i]:
                 values = values or slots(text)
-                if consistent(places[i], slots(items[i][1]), values, width):
+                if consistent(places[i], slots(items[i][1]), template(items[i][1]), values, width):
                     yield items[i][0], len(found[i]) / sizes[i]
 
     def batches(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -221,6 +221,22 @@ def test_surrogates_keep_identity_and_format(spark, empty):
     assert surrogates.replace_personal_data(empty, "key").count() == 0
 
 
+@pytest.mark.parametrize(
+    ("item", "text"),
+    [
+        # Made-up questions: one number in two roles, and a long passage with one value changed.
+        ("A shop sells 2 apples for 2 dollars, how much is one", "A shop sells 3 apples for 5 dollars, how much is one"),
+        ("A shop sells 2 apples and 2 pears a day, how many in all", "A shop sells 3 apples and 5 pears a day, how many in all"),
+        ("In 1900 the town had 40 houses, 12 shops and 3 mills; in 1900 the mayor was Berger", "In 1900 the town had 40 houses, 12 shops and 3 mills; in 1901 the mayor was Berger"),
+    ],
+)
+def test_leaks_with_numbers_in_several_roles(item, text):
+    words = decontamination.template(item)
+    assert words == decontamination.template(text)
+    places = {i: [i] for i in range(len(words) - 4)}
+    assert decontamination.consistent(places, decontamination.slots(item), words, decontamination.slots(text), 5)
+
+
 # Made-up people.  None of the first names or surnames is in the lists; all but the last two stand in a context that shows a name.
 UNLISTED = [
     ("My name is {}.", "Xolani Zwide"),
