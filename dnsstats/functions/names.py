@@ -19,6 +19,7 @@ from dnsstats.functions._util import as_column
 
 # The label separator and the character stripped from the end of a name.
 DOT = "."
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def canonical(name) -> Column:
@@ -83,6 +84,22 @@ def deeper_than(name, k: int) -> Column:
     return c.isNotNull() & (depth(c) > F.lit(k))
 
 
+def folded(name) -> Column:
+    """The canonical name with A-Z in lower case, as name servers compare names."""
+    return F.translate(canonical(name), UPPER, LOWER)
+
+
+def domain(name) -> Column:
+    """The last two labels of the folded name (``example.com``), or the whole
+    name if it has fewer."""
+    return F.substring_index(folded(name), DOT, -2)
+
+
+def under_a_domain(name) -> Column:
+    """True for a name of at least two labels, trailing dots aside."""
+    return F.contains(canonical(name), F.lit(DOT))
+
+
 def label_array_name(label_array) -> Column:
     """A name rebuilt from a label array: the labels joined by dots."""
     return F.array_join(as_column(label_array), DOT)
