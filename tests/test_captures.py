@@ -4,17 +4,21 @@ import bz2
 import datetime
 import gzip
 import os
+import random
 import struct
 import zlib
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import pcapgen as G
+import plain_frames as FR
 from dnsstats.sources import captures as CAP
-from dnsstats.sources import frames as FR
 from dnsstats.sources import pcap
+from dnsstats.sources.frames import decode_batch
 
 # One query for www.example.com from 192.0.2.1:40000 to 192.0.2.53:53 at
 # 2024-01-01 00:00:00 UTC: file header, record header, Ethernet, IPv4, UDP, DNS.
@@ -263,3 +267,22 @@ def test_file_bytes_are_not_shuffled_to_choose_deliveries(spark, data_root):
     files = spark.read.parquet(os.path.join(data_root, "sf0.1", "capture_files.parquet"))
     plan = CAP.latest_deliveries(files)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_batches_are_decoded_as_single_frames_are(data_root):
+    """Captured frames, and copies of them with bytes changed and ends cut off for the test."""
+    table = pq.read_table(os.path.join(data_root, "sf0.01", "capture_frames.parquet"), columns=["frame", "link_type"])
+    frames, links = table["frame"].to_pylist(), table["link_type"].to_pylist()
+    rng = random.Random(5)
+    for _ in range(20_000):
+        i = rng.randrange(table.num_rows)
+        frame = bytearray(frames[i])
+        for _ in range(rng.randint(0, 3)):
+            frame[rng.randrange(min(len(frame), 120))] = rng.choice([0, 0xC0, 0x81, 44, 51, rng.randrange(256)])
+        frames.append(bytes(frame[: rng.choice([len(frame), rng.randrange(len(frame) + 1)])]))
+        links.append(rng.choice([links[i], links[i], 0, 1, 101, 113, 12, 7]))
+    for fold in (True, False):
+        got = list(zip(*[c.to_pylist() for c in decode_batch(pa.array(frames, pa.binary()), links, fold_case=fold)]))
+        assert got == [FR.decode(frame, link, fold_case=fold) for frame, link in zip(frames, links)]
+    assert [len(c) for c in decode_batch(pa.array([], pa.binary()), [])] == [0] * 7
+    assert [c.to_pylist() for c in decode_batch(pa.array([None, b""], pa.binary()), [1, 101])] == [[None, None]] * 7
