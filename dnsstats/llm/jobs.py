@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dnsstats.llm import blocks, decontamination, language_model, licenses, mixing, quality, simhash, suffixes, surrogates
+from dnsstats.llm import additive, blocks, decontamination, language_model, licenses, mixing, quality, simhash, suffixes, surrogates
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +55,9 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in each document, by family."""
     return licenses.license_notices(documents(spark, folder))
+
+
+def quality_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality; a fifth of the labels is held out to measure that."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return additive.quality_scores(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"), held_out)
