@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnsstats.llm.tables import by_sorting, matched, saved
@@ -161,27 +161,37 @@ def judged(
     ``measured`` holds the rows to learn from, with the same three columns;
     those that fail the base rules are left out.  A source with fewer than
     ``least_group`` such rows in a language is estimated together with that
-    language's other small sources; rows whose group is still smaller, or
-    was never seen, are judged by the base rules alone.  ``furthest`` is the
-    largest squared distance kept (33.4 leaves out one in a million rows of a
-    normal distribution).  Null languages and sources are groups of their own.
+    language's other small sources.  If these are still fewer, or the source
+    was never seen, the estimate over all languages and sources decides.
+    ``furthest`` is the largest squared distance kept (33.4 leaves out one in
+    a million rows of a normal distribution).  Null languages and sources are
+    groups of their own.
     """
     passed = measured.where(~base_failed(F.col("stats")))
-    sizes = saved(passed.groupBy("lang", "source").agg(F.count("*").alias("group_rows")), "group-sizes")
-
-    def vectors(rows: DataFrame) -> DataFrame:
-        own = F.coalesce(F.col("group_rows") >= least_group, F.lit(False))
-        table = matched(rows, sizes, ["lang", "source"])
-        return table.withColumns(
-            {"group_lang": F.col("lang"), "group_source": F.when(own, F.col("source")), "group_pooled": ~own}
+    sizes = passed.groupBy("lang", "source").agg(F.count("*").alias("n"))
+    small = F.sum(F.when(F.col("n") < least_group, F.col("n"))).over(Window.partitionBy("lang"))
+    pool = F.when(F.col("n") >= least_group, 0).when(small >= least_group, 1).otherwise(2)
+    pools = saved(sizes.select("lang", "source", pool.alias("pool")), "pools")
+
+    def grouped(rows: DataFrame, pool: Column) -> DataFrame:
+        """``rows`` by source (pool 0), by language (1) or all together (2)."""
+        return rows.withColumns(
+            {
+                "group_lang": F.when(pool < 2, F.col("lang")),
+                "group_source": F.when(pool < 1, F.col("source")),
+                "group_pool": pool,
+            }
             | dict(zip(FEATURES, features(F.col("stats")), strict=True))
-        ).drop("group_rows")
+        )
+
+    def in_own_pool(rows: DataFrame) -> DataFrame:
+        return grouped(matched(rows, pools, ["lang", "source"]), F.coalesce("pool", F.lit(2))).drop("pool")
 
-    groups = ["group_lang", "group_source", "group_pooled"]
-    learn = vectors(passed.select("lang", "source", "stats")).select(*groups, *FEATURES)
-    enough = saved(learn.groupBy(*groups).agg(F.count("*").alias("n")).where(F.col("n") >= least_group), "groups")
-    fit = robust_estimates(matched(learn, enough, groups).where("n is not null").drop("n"), groups)
-    table = with_distance(vectors(docs), fit, groups)
+    groups = ["group_lang", "group_source", "group_pool"]
+    learn = passed.select("lang", "source", "stats")
+    near = in_own_pool(learn).where("group_pool < 2")
+    fit = robust_estimates(near.unionByName(grouped(learn, F.lit(2))).select(*groups, *FEATURES), groups)
+    table = with_distance(in_own_pool(docs), fit, groups)
     failed = base_failed(F.col("stats"))
     return table.withColumns(
         {"base_failed": failed, "kept": ~failed & F.coalesce(F.col("distance") <= furthest, F.lit(True))}

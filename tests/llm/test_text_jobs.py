@@ -158,6 +158,16 @@ def test_outliers_are_rejected_and_ordinary_documents_kept(spark):
     assert len(kept) >= 298 and not any(i >= 1000 for i in kept)
 
 
+def test_small_languages_are_judged_by_all_others(spark):
+    """A language of 70 documents, ten of them full of symbols, beside a large one."""
+    common = [(i, sentence(9000 + i, 60 + i % 40), "en", f"s{i % 2}") for i in range(400)]
+    rare = [(1000 + i, sentence(7000 + i, 60 + i), "is", "s0") for i in range(60)]
+    noisy = [(2000 + i, " ".join(f"{w}###" for w in sentence(8000 + i, 70).split()), "is", "s0") for i in range(10)]
+    table = spark.createDataFrame(common + rare + noisy, "doc_id long, text string, lang string, source string")
+    found = {r["doc_id"]: r["kept"] for r in quality.document_quality(table).collect()}
+    assert not any(found[r[0]] for r in noisy) and sum(found[r[0]] for r in rare) >= 58
+
+
 def test_mix_reaches_targets(spark, docs, empty):
     made = [(i, sentence(i, 5 + i % 9), None, None if i % 5 == 0 else f"s{i % 5}", "x") for i in range(600)]
     table = spark.createDataFrame(made, SCHEMA)
