@@ -34,7 +34,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents with surrogates for personal data."""
-    return surrogates.replace_personal_data(documents(spark, folder), spark.conf.get("spark.dnsstats.surrogateKey", "change-me"))
+    return surrogates.replace_personal_data(documents(spark, folder), spark.conf.get("spark.dnsstats.surrogateKey", None))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

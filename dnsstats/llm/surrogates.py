@@ -12,7 +12,9 @@ from __future__ import annotations
 import functools
 import hashlib
 import hmac
+import ipaddress
 import re
+import secrets
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -42,20 +44,40 @@ EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}")
 NUMERIC = re.compile(
     r"(?<![\w.])(?:(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)"
     r"|(?P<card>\d{4}([ -]?)\d{4}\3\d{4}\3\d{1,7})(?!\w)"
-    r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{2,4}[ .-]?\d{3,4}(?:[ .-]?\d{2,4})?)(?!\w))"
-    r"|(?P<phone2>(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{2,4}[ .-]?\d{3,4}(?:[ .-]?\d{2,4})?)(?!\w)"
+    r"|(?P<phone>(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\))(?:[ .-]?\d{2,4}){2,4}|(?<!-)\d{3}([.-])\d{3}\5\d{4})(?![\w-]))"
 )
+# Any other number with separators may be a list of years or pages, so only words before it make it a phone number.
+CALLED = re.compile(
+    r"\b(?i:tel|telephone|phone|call|dial|fax|mobile|cell|telefon|handy|téléphone|teléfono|móvil)\b[.:]?"
+    r"(?:\s+(?i:me|us|at|on|no|number|is)\b[.:]?){0,3}\s*(\+?\(?\d(?:[ ().-]{0,2}\d){6,14})(?!\w)"
+)
+IPV6 = re.compile(r"(?<![\w:.])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])")
 SECRET = re.compile(
     r"(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key))[\"']?\s*[=:]\s*[\"']?([^\s\"']{8,})"
 )
 
 
+def is_ipv6(value: str) -> bool:
+    """Whether ``value`` is an address in use, rather than a time, a ratio or a row of colons."""
+    try:
+        return not ipaddress.IPv6Address(value).is_reserved
+    except ValueError:
+        return False
+
+
+def identity(kind: str, value: str) -> str:
+    """What a value is known by: e-mail addresses are alike in any case."""
+    return value.lower() if kind == "email" else value
+
+
 def entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and type of each value to replace, in order, without overlaps."""
     found = [(m.start(1), m.end(1), "secret") for m in SECRET.finditer(text)]
     if "@" in text:
         found += [(*m.span(), "email") for m in EMAIL.finditer(text)]
-    found += [(*m.span(), (m.lastgroup or "").rstrip("2")) for m in NUMERIC.finditer(text)]
+    found += [(*m.span(), m.lastgroup or "") for m in NUMERIC.finditer(text)]
+    found += [(*m.span(1), "phone") for m in CALLED.finditer(text)]
+    found += [(*m.span(), "ip6") for m in IPV6.finditer(text) if is_ipv6(m[0])]
     found += people(text)
     kept, end = [], 0
     for entity in sorted(set(found), key=lambda e: (e[0], -e[1])):
@@ -117,6 +139,9 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         return f"{same_shape(name, numbers)}@{host}.example.{domain.rsplit('.', 1)[1]}"
     if kind == "ip":
         return ".".join(str(1 + next(numbers) % 254) for _ in range(4))
+    if kind == "ip6":
+        # The first digits tell public, private and local networks apart.
+        return value[:3] + "".join(f"{next(numbers) % 15 + 1:x}" if c != ":" else c for c in value[3:])
     if kind == "card":
         made = same_shape(value[1:-1], numbers)
         digits = re.sub(r"\D", "", value)
@@ -139,7 +164,7 @@ def found_values(docs: DataFrame) -> DataFrame:
             for key, text in zip(batch["text_key"].to_pylist(), batch["text"], strict=True):
                 text = text.as_py() or ""
                 if spans := entities(text):
-                    distinct = sorted({(kind, text[i:j]) for i, j, kind in spans})
+                    distinct = sorted({(kind, identity(kind, text[i:j])) for i, j, kind in spans})
                     rows.append({"text_key": key, "values": [{"kind": k, "value": v} for k, v in distinct]})
             yield pa.RecordBatch.from_pylist(rows, FOUND)
 
@@ -188,14 +213,14 @@ def distinct_surrogates(values: DataFrame, key: bytes) -> DataFrame:
         ready = saved(marked.where("not again").select(ready.columns).unionByName(fresh.mapInArrow(draw, shape)), "surrogates")
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by surrogates; other columns stay.
 
     The same value, ``key`` and corpus give the same surrogate in every
     document.  Keep the key secret: with it, a guess of a value can be
-    tested.  Null and empty texts stay as they are, and so does a text without findings.
+    tested.  Without a key a random one is drawn for this call.  Null and empty texts stay as they are, and so does a text without findings.
     """
-    secret = key.encode()
+    secret = (key or secrets.token_hex(32)).encode()
     found = saved(found_values(docs).distinct(), "personal-data")
     each = found.select("text_key", F.explode("values").alias("v")).select("text_key", "v.kind", "v.value")
     replaced = distinct_surrogates(each.select("kind", "value").distinct(), secret)
@@ -219,7 +244,7 @@ def rewritten(texts, surrogates):
         by_value = {(s["kind"], s["value"]): s["surrogate"] for s in known}
         parts, end = [], 0
         for i, j, kind in entities(text):
-            parts += [text[end:i], by_value[kind, text[i:j]]]
+            parts += [text[end:i], by_value[kind, identity(kind, text[i:j])]]
             end = j
         made.append("".join([*parts, text[end:]]))
     return texts.__class__(made, dtype=object)

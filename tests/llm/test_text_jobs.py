@@ -363,3 +363,25 @@ def test_wrapped_and_double_notices_are_found():
         assert found == set(families)
     apart = b"Redistribution and use in source and binary forms, with or without\n\nmodification, are permitted"
     assert list(licenses.notices(apart, weights, WordHashes())) == []
+
+
+@pytest.mark.parametrize(
+    "text, found",
+    [
+        # Made-up numbers and addresses.
+        ("In 1990 1995 2000 and on pages 120-135 2019, ISBN 978-0-306-40615-7.", []),
+        ("At 12:30:45 the ratio was 3::4, or 10.5 of 2000-01-02 03:04.", []),
+        ("Call 555-1234 or phone: 5551234567.", ["555-1234", "5551234567"]),
+        ("Tel. +49 30 1234567, (030) 123 4567, 555-123-4567", ["+49 30 1234567", "(030) 123 4567", "555-123-4567"]),
+        ("from fd12:77::e43d and 10.1.2.3", ["fd12:77::e43d", "10.1.2.3"]),
+    ],
+)
+def test_numbers_that_are_personal_data(text, found):
+    assert [text[i:j] for i, j, _ in surrogates.entities(text)] == found
+
+
+def test_an_address_in_any_case_has_one_surrogate_and_no_key_is_built_in(spark):
+    table = spark.createDataFrame([(1, "John@x.com fd12::1"), (2, "john@X.com fd12::1")], "doc_id long, text string")
+    first, second = (r.text for r in surrogates.replace_personal_data(table).orderBy("doc_id").collect())
+    assert first == second and "x.com" not in first and surrogates.is_ipv6(first.split()[1])
+    assert surrogates.replace_personal_data(table).orderBy("doc_id").first().text != first
