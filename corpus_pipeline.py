@@ -32,7 +32,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by surrogates, keyed by the session's own secret."""
-    return surrogates.replace_personal_data(docs, spark.conf.get(SURROGATE_KEY_SETTING, "change-me"))
+    return surrogates.replace_personal_data(docs, spark.conf.get(SURROGATE_KEY_SETTING, None))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
