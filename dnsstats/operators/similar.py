@@ -26,8 +26,9 @@ def similar_clients(
     """
     pairs = written(lookups.where("client is not null and domain is not null").select("client", "domain").distinct(), "client-domains")
     everyone = pairs.agg(F.count_distinct("client")).first()[0]
-    rare = pairs.groupBy("domain").agg(F.count(F.lit(1)).alias("clients")).where(F.col("clients") <= rare_share * everyone)
-    held = written(pairs.join(rare.select("domain"), "domain", "left_semi"), "rare-domains")
+    # Few domains can be common, so these are taken out rather than the rare ones looked up.
+    common = pairs.groupBy("domain").agg(F.count(F.lit(1)).alias("clients")).where(F.col("clients") > rare_share * everyone)
+    held = written(pairs.join(written(common.select("domain"), "common-domains"), "domain", "left_anti"), "rare-domains")
 
     hashes = [F.min(F.xxhash64(F.lit(i), "domain")).alias(f"h{i}") for i in range(BANDS * BAND_HASHES)]
     signed = held.groupBy("client").agg(F.count(F.lit(1)).alias("size"), *hashes).where(F.col("size") >= least_domains)
