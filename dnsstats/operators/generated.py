@@ -57,4 +57,6 @@ def generated_domains(lookups: DataFrame, least_bits: float = LEAST_BITS) -> Dat
     domains = written(pairs.groupBy("domain").agg(F.count(F.lit(1)).alias("clients")), "domains")
     model = written(character_model(domains), "character-model")
     scores = domains.select("domain", F.explode(_grams()).alias("gram")).join(model, "gram").groupBy("domain").agg(F.sum("bits").alias("score"))
-    return pairs.join(scores.where(F.col("score") >= least_bits), "domain").select("client", "domain", "queries", "first_seen", "score")
+    # Popular domains are hardly ever among these, so their many clients need not be gathered to find that out.
+    random = written(scores.where(F.col("score") >= least_bits), "random-domains")
+    return pairs.join(random, "domain").select("client", "domain", "queries", "first_seen", "score")
