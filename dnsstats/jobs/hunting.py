@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dnsstats.jobs import packets as P
 from dnsstats.operators import clients as CL
+from dnsstats.operators import counts as C
+from dnsstats.operators.anonymise import anonymised
+from dnsstats.operators.related import related_suffixes
 from dnsstats.plans import new_domains as ND
 from dnsstats.plans import passive_dns as PD
 from dnsstats.session import new_work_dir, written
@@ -98,3 +101,38 @@ records AS (SELECT DISTINCT packet_id, ts,
   FROM answers WHERE regexp_matches(answer, {_RECORD_SQL}))
 SELECT rrname, rrtype, rdata, count(*) AS responses, min(ts) AS first_seen, max(ts) AS last_seen
 FROM records GROUP BY ALL"""
+
+
+def related_suspect_suffixes(spark: SparkSession, folder: str, k: int = P.K, n: int = P.TOP) -> DataFrame:
+    """How closely shared clients tie each suffix to those with the most varied names."""
+    packets = read_table(spark, folder, "dns_packets")
+    links = C.eligible(packets, k, keep=["dns_qr", "src", "dst"]).select("suffix", CL.client().alias("client"))
+    return related_suffixes(links, P.top_suffixes(spark, folder, k, n))
+
+
+# Each step halves what is missing, so 50 of them are exact.
+RELATED_SUSPECT_SUFFIXES_SQL = f"""WITH RECURSIVE top AS ({P.TOP_SUFFIXES_SQL}), {P._ELIGIBLE_SQL},
+pairs AS (SELECT DISTINCT suffix, CASE WHEN dns_qr THEN dst WHEN NOT dns_qr THEN src END AS client FROM eligible),
+links AS MATERIALIZED (
+  SELECT *, count(*) OVER (PARTITION BY suffix) AS clients, count(*) OVER (PARTITION BY client) AS suffixes
+  FROM pairs WHERE client IS NOT NULL),
+starts AS MATERIALIZED (
+  SELECT suffix, suspect, clients, CASE WHEN suspect THEN 1 / sum(suspect::INT) OVER () ELSE 0 END AS start
+  FROM (SELECT DISTINCT suffix, clients, suffix IN (SELECT suffix FROM top) AS suspect FROM links)),
+walk AS (
+  SELECT 0 AS step, suffix, CAST(start AS DOUBLE) AS score FROM starts
+  UNION ALL
+  SELECT step + 1, suffix, 0.5 * any_value(start) + 0.5 * sum(weight / suffixes)
+  FROM (SELECT step, client, sum(score / clients) AS weight FROM walk JOIN links USING (suffix) WHERE step < 50 GROUP BY ALL)
+  JOIN links USING (client) JOIN starts USING (suffix) GROUP BY step, suffix)
+SELECT suffix, suspect, clients, score FROM walk JOIN starts USING (suffix) WHERE step = 50"""
+
+
+ANONYMISATION_KEY_SETTING = "spark.dnsstats.anonymisationKey"
+SHARED_COLUMNS = ["packet_id", "sensor_id", "ts", "protocol", "src", "dst", "src_port", "dst_port", "dns_qr", "dns_qtype", "dns_qname"]
+
+
+def anonymised_packets(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Packets to share with outsiders, under ``key``, the session's key or else a random one."""
+    packets = read_table(spark, folder, "dns_packets").select(SHARED_COLUMNS)
+    return anonymised(packets, key or spark.conf.get(ANONYMISATION_KEY_SETTING, None))
