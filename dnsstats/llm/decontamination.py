@@ -25,8 +25,15 @@ NUMBER, UNIT, NAME = "\ue000", "\ue001", "\ue002"  # private characters, which t
 UNITS = "mm|cm|m|km|mg|g|kg|t|ml|cl|l|s|min|h|hours?|minutes?|days?|weeks?|years?|miles?|feet|inches|pounds?|dollars?|euros?|kmh|mph|%|€"
 MEASURE = re.compile(rf"(\d[\d.,]*+)[  ]?({UNITS})(?!\w)")
 DIGITS = re.compile(r"\d+(?:[.,]\d+)*+")
-# A capitalised word inside a sentence.
-CAPITAL = re.compile(r"(?<=[^\W_][ ,]) ?([^\W\d_a-zß-öø-ÿ][^\W\d_A-ZÀ-ÞЀ-Я]+)(?!\w)")
+# Words that open sentences without being names; any other capitalised word counts as one, wherever it stands.
+OPENERS = (
+    "The|An|This|That|These|Those|There|Then|He|She|It|They|We|You|His|Her|Their|Its|My|Your|Our|If|When|While|After|Before|"
+    "How|What|Which|Who|Where|Why|Each|Every|All|Some|In|On|At|For|From|To|Of|And|Or|But|So|As|By|With|Find|Is|Are|Do|Does|"
+    "Der|Die|Das|Ein|Eine|Er|Sie|Es|Wie|Was|Wer|Wenn|El|La|Los|Las|Un|Una|Si|Le|Les|Une|Il|Elle"
+)
+LETTERS = [chr(i) for i in range(0x530)]  # Latin, Greek and Cyrillic
+CAPITALS, SMALL = ("".join(filter(kind, LETTERS)) for kind in (str.isupper, str.islower))
+CAPITAL = re.compile(rf"\b(?!(?:{OPENERS})\b)([{CAPITALS}][{SMALL}]+)\b")
 TOKEN = re.compile(rf"[^\W_]+|[{NUMBER}{UNIT}{NAME}]")
 POINTING_BACK = {("of", "them"), ("of", "these"), ("of", "those"), ("de", "ellos"), ("de", "ellas"), ("d", "entre"), ("von", "ihnen")}
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -108,21 +115,38 @@ def consistent(
     return 2 * alike > len(pairs) - len(back) or len(pairs) == len(back)
 
 
-def find_in_documents(docs: DataFrame, items: list[tuple[int, str]], width: int, share: float) -> DataFrame:
+def stands_alone(item: str) -> re.Pattern:
+    """Finds ``item`` as a whole sentence or line, in any case and punctuation."""
+    words = r"[\W_]+".join(map(re.escape, re.findall(r"[^\W_]+", item)))
+    return re.compile(rf"(?:\A|[.!?:\n])[^\w\n]*{words}[^\w\n.!?]*(?:[.!?\n]|\Z)", re.IGNORECASE)
+
+
+def find_in_documents(docs: DataFrame, items: list[tuple[int | None, str]], width: int, share: float) -> DataFrame:
     """The leaks of a bounded list of benchmark ``items`` into ``docs``."""
     hashes = TokenHashes()
-    windows = [window_hashes(template(text), hashes, width) for _, text in items]
+    templates = [template(text) for _, text in items]
+    windows = [window_hashes(words, hashes, width) for words in templates]
+    short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))  # by tokens and their hash
+    for i, words in enumerate(templates):
+        if 0 < len(words) < width:
+            short[len(words)][int(window_hashes(words, hashes, len(words))[0])].append(i)
     owner = np.repeat(np.arange(len(items)), [len(w) for w in windows])
     place = np.concatenate([np.arange(len(w)) for w in windows] or [np.zeros(0, int)])
     keys = np.concatenate(windows or [np.zeros(0, np.uint64)])
     order = np.argsort(keys, kind="stable")
     table = docs.sparkSession.sparkContext.broadcast(
-        (keys[order], owner[order], place[order], [len(np.unique(w)) for w in windows], items)
+        (keys[order], owner[order], place[order], [len(np.unique(w)) for w in windows], items, {n: dict(t) for n, t in short.items()})
     )
 
-    def leaks(text: str, hashes: TokenHashes) -> Iterator[tuple[int, float]]:
-        keys, owner, place, sizes, items = table.value
-        own = window_hashes(template(text), hashes, width)
+    def leaks(text: str, hashes: TokenHashes) -> Iterator[tuple[int | None, float]]:
+        keys, owner, place, sizes, items, short = table.value
+        words = template(text)
+        for n, known in short.items():
+            for value in known.keys() & set(window_hashes(words, hashes, n).tolist()):
+                yield from ((items[i][0], 1.0) for i in known[value] if stands_alone(items[i][1]).search(text))
+        if not len(keys):
+            return
+        own = window_hashes(words, hashes, width)
         first = np.searchsorted(keys, own)
         hits = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == own)
         places: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
@@ -144,7 +168,7 @@ def find_in_documents(docs: DataFrame, items: list[tuple[int, str]], width: int,
             rows = [
                 {"doc_id": doc_id.as_py(), "item_id": item_id, "matched_share": matched_share}
                 for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
-                for item_id, matched_share in (leaks(text.as_py() or "", hashes) if len(table.value[0]) else ())
+                for item_id, matched_share in leaks(text.as_py() or "", hashes)
             ]
             yield pa.RecordBatch.from_pylist(rows, LEAK)
 
@@ -160,8 +184,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, share
 
     ``benchmark`` has ``item_id`` and ``text``.  It is looked up in parts of
     bounded size, each in one pass over the documents; a benchmark of up to
-    16 million characters takes one.  Items of fewer than ``width`` tokens, null
-    ones included, are too short to tell and match nothing.
+    16 million characters takes one.  An item of fewer than ``width`` tokens is
+    found where a whole sentence or line consists of it, values unchanged.  Items without a word,
+    null ones included, match nothing.  Ids may be null and are returned so; repeated rows of either
+    table are found each by itself, equal items once.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -169,13 +195,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, share
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
     leaks = None
     for i in range(parts):
-        chosen = sorted((r["item_id"] or 0, r["text"]) for r in items.where(part == i).distinct().toLocalIterator())
+        chosen = [(r["item_id"], r["text"]) for r in items.where(part == i).distinct().toLocalIterator()]
         found = find_in_documents(docs, chosen, width, share)
         leaks = found if leaks is None else leaks.unionByName(found)
     return leaks
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaks = saved(benchmark_leaks(docs, benchmark).select("doc_id").distinct(), "benchmark-leaks")
-    return docs.join(by_sorting(leaks), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that hold a benchmark item.
+
+    A document without ``doc_id`` is known by a hash of its text.
+    """
+    key = F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(docs["text"]))
+    found = benchmark_leaks(docs.select(key.alias("doc_id"), "text"), benchmark)
+    leaks = saved(found.select(F.col("doc_id").alias("leaking")).distinct(), "benchmark-leaks")
+    return docs.join(by_sorting(leaks), key == leaks["leaking"], "left_anti")

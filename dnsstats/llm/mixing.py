@@ -51,8 +51,8 @@ def source_targets(
 def fill(units: DataFrame) -> DataFrame:
     """``units`` with ``taken_now``: whether a row still fits into its source's ``wanted`` words.
 
-    Rows are taken in order of ``place``, a number in (0, 1) spread evenly over
-    a source's ``units``.  Running totals are computed in ranges of places, so a source
+    Rows are taken in order of ``place``, a number in (0, 1) spread about evenly
+    over a source's ``units``.  Running totals are computed in ranges of places, so a source
     with most of the rows is spread over many tasks.
     """
     ranges = F.ceil(F.col("source_units") / ROWS_PER_RANGE)
@@ -67,50 +67,52 @@ def fill(units: DataFrame) -> DataFrame:
     return table.withColumn("taken_now", taken).drop("range", "earlier")
 
 
-def mixed(docs: DataFrame, seed: int = 42, fills: int = 3, **targets) -> DataFrame:
+def mixed(docs: DataFrame, seed: int = 42, preference: float = 0.5, **targets) -> DataFrame:
     """How many copies of each document the mix takes.
 
     Takes ``doc_id``, ``text`` and ``source``; returns one row per different
     (``source``, ``doc_id``, ``size``) with ``source_size``, ``target`` and
     ``copies``.  Equal rows share one decision.  The same input and ``seed``
-    give the same mix.  A document too long for what its source still lacks
-    is passed over, and up to ``fills`` passes let shorter ones fill the gap.
-    A source without words has target zero.
+    give the same mix.  A source without words has target zero.
+
+    Within a source a document's odds of a further copy are proportional to its
+    words to the power of ``preference``: long documents are likelier to be
+    taken, and 0 treats all alike.  A document too long for what its source
+    still lacks is passed over, and filling goes on until none is left that fits.
     """
     sized = docs.select("source", "doc_id", word_count(F.col("text")).alias("size"))
     units = saved(sized.groupBy("source", "doc_id", "size").agg(F.count("*").alias("rows")), "document-sizes")
+    odds = F.pow(F.greatest("size", F.lit(1)), F.lit(float(preference)))
     sources = units.groupBy("source").agg(
-        F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count("*").alias("source_units")
+        F.sum(F.col("size") * F.col("rows")).alias("source_size"),
+        F.count("*").alias("source_units"),
+        F.exp(F.avg(F.log(odds))).alias("usual_odds"),
     )
     aims = saved(source_targets(sources, **targets), "source-targets")
     each = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))  # expected copies of a document
     # Sums in floating point can miss a whole number of copies by a hair.
     certain = F.floor(each + 1e-9)
-    chance = F.greatest(each - certain, F.lit(0.0))
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(2**52)) + 0.5) / 2**52
-    # Documents of a source share one chance, so the source's odds of inclusion
-    # are a common factor of the ranks: the order by rank is the order of the draws.
-    rank = (draw / (1 - draw)) / (F.col("chance") / (1 - F.col("chance")))
+    # The odds of inclusion are these times a factor that depends on the target.  All
+    # documents of a source share it, so it leaves their order as it is.
+    rank = (draw / (1 - draw)) / (odds / F.col("usual_odds"))
     table = (
         matched(units, aims, ["source"])
-        .withColumns({"copies": certain, "chance": chance, "words": F.col("size") * F.col("rows")})
+        .withColumns({"copies": certain, "words": F.col("size") * F.col("rows"), "place": rank / (1 + rank)})
         .withColumn("wanted", F.col("target") - F.col("copies") * F.col("source_size"))
-        .withColumn("rank", F.when(F.col("chance") > 0, rank))
-        .withColumn("place", F.col("rank") * F.col("chance") / (1 - F.col("chance")))
-        .withColumn("place", F.coalesce(F.col("place") / (1 + F.col("place")), F.lit(0.5)))
+        .drop("usual_odds")
     )
-    done = table.where("words = 0 or wanted <= 0").select(*RESULT)
-    rest = table.where("words > 0 and wanted > 0")
-    for _ in range(fills):
+    fits = F.col("words").between(1, F.col("wanted"))
+    done, rest = table.where(~fits).select(*RESULT), table.where(fits)
+    while not rest.isEmpty():
         tried = saved(fill(rest), "filled")
         chosen = tried.where("taken_now")
-        done = done.unionByName(chosen.withColumn("copies", F.col("copies") + 1).select(*RESULT))
         got = saved(chosen.groupBy("source").agg(F.sum("words").alias("got")), "filled-words")
-        rest = matched(tried.where("not taken_now").drop("taken_now"), got, ["source"])
-        rest = rest.withColumn("wanted", F.col("wanted") - F.coalesce("got", F.lit(0))).drop("got")
-        done = done.unionByName(rest.where(F.col("words") > F.col("wanted")).select(*RESULT))
-        rest = rest.where(F.col("words") <= F.col("wanted"))
-    return done.unionByName(rest.select(*RESULT))
+        left = matched(tried.where("not taken_now").drop("taken_now"), got, ["source"])
+        left = left.withColumn("wanted", F.col("wanted") - F.coalesce("got", F.lit(0))).drop("got")
+        done = done.unionByName(chosen.withColumn("copies", F.col("copies") + 1).select(*RESULT))
+        done, rest = done.unionByName(left.where(~fits).select(*RESULT)), left.where(fits)
+    return done
 
 
 RESULT = ["source", "doc_id", "size", "rows", "source_size", "target", "copies"]

@@ -184,6 +184,26 @@ def test_mix_reaches_targets(spark, docs, empty):
     assert mixing.document_mix(docs).count() == docs.count() and mixing.document_mix(empty).count() == 0
 
 
+def test_long_documents_are_likelier_to_be_taken(spark):
+    """A document's odds of a further copy, over many seeds, grow as the root of its length."""
+    made = [(i, " ".join("w" * (16 if i % 2 else 4)), "only") for i in range(400)]
+    table, taken = spark.createDataFrame(made, "doc_id long, text string, source string"), Counter()
+    for seed in range(8):
+        for row in mixing.mixed(table, seed, share=0.4).where("copies = 1").collect():
+            taken[row["size"]] += 1
+    odds = {size: n / (8 * 200 - n) for size, n in taken.items()}
+    assert 1.6 < odds[16] / odds[4] < 2.5
+
+
+def test_filling_goes_on_until_nothing_fits(spark):
+    made = [(i, " ".join("w" * 2 ** (i % 12)), "a" if i % 3 else None) for i in range(60)]
+    mix = mixing.mixed(spark.createDataFrame(made, "doc_id long, text string, source string"), share=0.5).collect()
+    for source in ("a", None):
+        own = [r for r in mix if r["source"] == source]
+        missing = own[0]["target"] - sum(r["copies"] * r["size"] for r in own)
+        assert missing >= 0 and all(r["size"] > missing for r in own if r["copies"] == 0)
+
+
 def test_targets_are_capped_and_reshared(spark):
     sizes = [("a", 100), ("b", 1000), ("c", 50), (None, 400)]
     found = {r["source"]: r["target"] for r in mixing.source_targets(spark.createDataFrame(sizes, "source string, source_size long")).collect()}
@@ -212,10 +232,49 @@ def test_changed_questions_are_found_if_their_slots_agree(spark, empty):
     ]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.benchmark_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark)
-    assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(1, 1)]
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(1, 1), (4, 3)]
     assert decontamination.benchmark_leaks(empty, benchmark).count() == 0
 
 
+# Made-up questions; {a} and {b} are people, {x}, {y} and {z} numbers.
+QUESTIONS = [
+    "{a} has {x} apples. {a} buys {y} more. How many apples does {a} have?",
+    "{a} walks {x} km on Monday and {y} km on Tuesday. How far does {a} walk on both days?",
+    "{a} is {x} years old. {b} is {y} years older. How old will {b} be in {z} years?",
+    "{a} and {b} share {x} marbles. {b} loses {y} of his own. How many are left between {a} and {b}?",
+    "A train leaves with {x} people. {y} get off and {z} get on. {a} counts them. What number does {a} write down?",
+    "{a} kaufte {x} Hefte. {b} kaufte {y} Hefte mehr als {a}. Wie viele Hefte kaufte {b}?",
+]
+OTHERS = [  # alike in subject or form, but other questions
+    "Maria has 3 apples. Her brother ate 2 of the pears. How many pears does Ben want?",
+    "Ben walks 4 km to school every morning and takes the bus home. How far is the lake from there?",
+    "Maria is 9 years old. She has lived in Rome since 1990. How old is the town hall in Rome?",
+    "Most people have apples. Many buy more. Nobody knows how many apples a tree can have.",
+]
+
+
+def test_questions_are_found_under_other_names_and_numbers(spark):
+    items = [(i, q.format(a="Maria", b="Ben", x=3, y=2, z=7)) for i, q in enumerate(QUESTIONS)]
+    texts = [(i, "Some words first. " + q.format(a="Oluwaseun", b="Ксения", x=14, y=5, z=31) + " And some after.") for i, q in enumerate(QUESTIONS)]
+    texts += [(100 + i, text) for i, text in enumerate(OTHERS)] + [(200, " ".join(OTHERS) * 2000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i) for i in range(len(items))]
+
+
+def test_leaking_documents_go_with_or_without_an_id(spark, empty):
+    question = QUESTIONS[0].format(a="Maria", x=3, y=2)
+    texts = [(1, question, "a"), (None, "Then: " + question, "b"), (None, OTHERS[3], "c"), (2, OTHERS[0], "d"), (1, question, "e"), (3, None, "f"), (4, "Is it 5 or 6?", "g"), (5, "It is 5 or 6.", "h")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, leaking string")
+    benchmark = spark.createDataFrame([(None, question), (8, "is it 5 or 6"), (9, ""), (10, None)], "item_id long, text string")
+    found = decontamination.benchmark_leaks(docs.where("doc_id is not null"), benchmark)
+    assert sorted((r["doc_id"], r["item_id"] or -1) for r in found.collect()) == [(1, -1), (1, -1), (4, 8)]
+    kept = decontamination.remove_leaks(docs, benchmark)
+    assert kept.columns == docs.columns and sorted(r["leaking"] for r in kept.collect()) == ["c", "d", "f", "h"]
+    assert decontamination.remove_leaks(docs, benchmark.limit(0)).count() == len(texts)
+    assert decontamination.remove_leaks(empty, benchmark).count() == 0
+
+
 def test_surrogates_keep_identity_and_format(spark, empty):
     # Made-up people and numbers.
     text = "Dr. Anna Berger met Carlos Ruiz. Berger: anna.b77@mail2.example.com, +1 (663) 555-6869, 233.233.171.252, 4111111111111111."
