@@ -413,15 +413,60 @@ dnl Public License as published by the Free Software Foundation""",
 }
 
 
-def test_wrapped_and_double_notices_are_found():
+@pytest.fixture(scope="module")
+def families_in():
+    """The families of the notices in a text, by a classifier that has seen little ordinary text."""
     from dnsstats.llm.blocks import WordHashes
 
-    weights = licenses.train(["He went home and had dinner with his family.", "The weather was fine in the north."] * 50)
+    model = licenses.train(["He went home and had dinner with his family.", "The weather was fine in the north."] * 50)
+    hashes = WordHashes()
+    known = licenses.wordings(hashes)
+    return lambda text: {f for _, f, _ in licenses.notices(text.encode(), model, known, hashes, least=0.5)}
+
+
+def test_wrapped_and_double_notices_are_found(families_in):
     for families, text in HEADERS.items():
-        found = {f for _, f, chance in licenses.notices(f"import os\n{text}\nx = 1".encode(), weights, WordHashes()) if chance >= 0.5}
-        assert found == set(families)
-    apart = b"Redistribution and use in source and binary forms, with or without\n\nmodification, are permitted"
-    assert list(licenses.notices(apart, weights, WordHashes())) == []
+        assert families_in(f"import os\n{text}\nx = 1") == set(families)
+    apart = "Redistribution and use in source and binary forms, with or without\n\nmodification, are permitted"
+    assert "BSD" not in families_in(apart)
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        # None of these licences is among those that the classifier learns from.
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ],
+)
+def test_notices_of_other_licences_are_unknown(families_in, text):
+    assert families_in(text) == {"unknown"}
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "This book does not use the MIT License",
+        "The MIT License is a permissive licence created at a university",
+        "The GNU General Public License was written by a programmer in 1989.",
+        "Two lawyers explained the Mozilla Public License to the audience.",
+        " \n\n",
+        "",
+    ],
+)
+def test_mentions_of_licences_are_no_notices(families_in, text):
+    assert families_in(text) == set()
+
+
+def test_a_notice_deep_in_a_long_paragraph_is_found(families_in):
+    before, after = sentence(31, 9_000), sentence(32, 9_003)
+    assert families_in(f"{before} Released under the MIT License. {after}") == {"MIT"}
+    assert families_in(f"{before} {after}") == set()
+
+
+def test_empty_tables_have_no_notices(empty):
+    assert licenses.license_notices(empty).count() == 0
 
 
 @pytest.mark.parametrize(
