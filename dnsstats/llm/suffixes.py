@@ -13,6 +13,7 @@ keeps all suffixes with the same least anchor.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -41,6 +42,7 @@ BLOCK = 1 << 20  # bytes hashed at a time
 POWERS = np.cumprod(np.full(BLOCK, FACTOR)) * INVERSE
 INVERSE_POWERS = np.cumprod(np.full(BLOCK, INVERSE)) * FACTOR
 HIGHEST = np.uint64(2**64 - 1)
+BATCH, PART = 1 << 18, 1 << 16  # suffixes entered at a time; suffixes of a level compared at a time
 BYTES_PER_TABLE = 2_000_000  # bytes of text whose entries a task packs together
 STRETCHES = PLACES + ", text binary"
 STRETCH_ROW = ROW.append(pa.field("text", pa.binary()))
@@ -113,29 +115,53 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
 
 
 class SuffixArrays:
-    """Sorted suffixes in levels whose sizes double; each suffix is known by a hash of its first bytes."""
+    """Suffix arrays over one ``text``, in levels whose sizes double.
 
-    def __init__(self) -> None:
+    Suffixes are in the order of their first ``length`` bytes, and of those that agree in all of them only
+    the first is kept.  Levels are read in parts, since a part's compared bytes take far more room than its places.
+    """
+
+    def __init__(self, text: np.ndarray, length: int) -> None:
+        self.beginnings = np.lib.stride_tricks.sliding_window_view(text, length)
         self.levels: list[np.ndarray] = []
 
-    def add(self, suffixes: np.ndarray) -> np.ndarray:
+    def keys(self, places: np.ndarray) -> np.ndarray:
+        """The compared bytes of the suffixes at ``places``."""
+        return self.beginnings[places].view(f"S{self.beginnings.shape[1]}").ravel()
+
+    def add(self, places: np.ndarray) -> np.ndarray:
         """Enter a batch in reading order; returns which of it occur earlier, in a level or the batch."""
-        order = np.argsort(suffixes, kind="stable")
-        batch = suffixes[order]
-        later = np.concatenate(([False], batch[1:] == batch[:-1]))[: len(batch)]
+        keys = self.keys(places)
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        later = np.concatenate(([False], keys[1:] == keys[:-1]))[: len(keys)]
         for level in self.levels:
-            at = np.minimum(np.searchsorted(level, batch), len(level) - 1)
-            later |= level[at] == batch
-        new = batch[~later]
+            later |= self.scan(level, places[order])[1]
+        new = places[order[~later]]
         while self.levels and len(self.levels[-1]) < 2 * len(new):
-            new = np.concatenate((self.levels.pop(), new))
-            new.sort(kind="stable")  # merges the two sorted parts
+            level = self.levels.pop()
+            new = np.insert(level, self.scan(level, new)[0], new)
         if len(new):
             self.levels.append(new)
-        found = np.empty(len(batch), bool)
+        found = np.empty(len(places), bool)
         found[order] = later
         return found
 
+    def scan(self, level: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each of the sorted ``places`` belongs in ``level``, and whether an equal suffix is there."""
+        at, found, begin = np.full(len(places), len(level)), np.zeros(len(places), bool), 0
+        for i in range(0, len(level), PART):
+            part = self.keys(level[i : i + PART])
+            last = self.beginnings[level[i : i + PART][-1]].tobytes()
+            end = bisect_right(places, last, begin, key=lambda place: self.beginnings[place].tobytes())
+            for j in range(begin, end, PART):
+                own = slice(j, min(j + PART, end))
+                keys = self.keys(places[own])
+                near = np.searchsorted(part, keys)
+                at[own], found[own] = i + near, part[near] == keys
+            begin = end
+        return at, found
+
 
 def later_stretches(docs: DataFrame, hits: DataFrame, length: int) -> DataFrame:
     """Places where ``length`` bytes start that also start earlier."""
@@ -196,17 +222,14 @@ def later_stretches(docs: DataFrame, hits: DataFrame, length: int) -> DataFrame:
             found.append((doc[again], first[again], first[again] + size[again]))
             own = own[~copies]
             own = own[np.lexsort((first[own], doc[own]))]
-            family = SuffixArrays()
-            ends = np.cumsum(size[own])
-            for cut in np.split(own, np.searchsorted(ends, np.arange(BLOCK, ends[-1], BLOCK))) if len(own) else ():
-                if not len(cut):
-                    continue
-                values = prefix_hashes(spans(text, start[cut], size[cut] + length - 1), length)
-                place = spans_index(first[cut], size[cut])
-                owner = np.repeat(doc[cut], size[cut])
-                begin = np.cumsum(size[cut] + length - 1) - (size[cut] + length - 1)
-                later = family.add(values[spans_index(begin, size[cut])])
-                found.append(neighbours_joined(owner[later], place[later]))
+            if len(own):
+                family, ends = SuffixArrays(text, length), np.cumsum(size[own])
+                for at in range(0, int(ends[-1]), BATCH):
+                    number = np.arange(at, min(at + BATCH, int(ends[-1])))
+                    stretch = np.searchsorted(ends, number, "right")
+                    offset, stretch = number - (ends[stretch] - size[own[stretch]]), own[stretch]
+                    later = family.add(start[stretch] + offset)
+                    found.append(neighbours_joined(doc[stretch[later]], (first[stretch] + offset)[later]))
             doc, first, end = (np.concatenate(column).astype(np.int64) for column in zip(*found, strict=True))
             order = np.lexsort((first, doc))
             yield sent_home(doc[order], first[order], end[order], n_buckets)
@@ -253,7 +276,14 @@ def later_copies(doc: np.ndarray, first: np.ndarray, size: np.ndarray, text: np.
             parts.append(np.add.reduceat((data.astype(np.uint64) + np.uint64(1)) * weights, begin))
     value = np.concatenate(parts) + sizes.astype(np.uint64)
     order = np.lexsort((first, doc, value))
-    later[order[1:]] = value[order[1:]] == value[order[:-1]]
+    begin = ends - sizes
+    same = np.flatnonzero((value[order[1:]] == value[order[:-1]]) & (sizes[order[1:]] == sizes[order[:-1]]))
+    # Equal hashes only propose a copy; the bytes decide.
+    for own in np.split(same, np.searchsorted(np.cumsum(sizes[order[same]]), np.arange(BLOCK, sizes[order[same]].sum(), BLOCK))):
+        if len(own):
+            copy, source = order[own + 1], order[own]
+            equal = spans(text, begin[copy], sizes[copy]) == spans(text, begin[source], sizes[source])
+            later[copy] = np.logical_and.reduceat(equal, np.cumsum(sizes[copy]) - sizes[copy])
     return later
 
 
@@ -263,7 +293,7 @@ def without_repeated_text(docs: DataFrame, length: int = 100) -> DataFrame:
     A byte goes if ``length`` bytes cover it that also start earlier: in a
     document of smaller id, or earlier in the same one.  Returns ``doc_id``,
     ``n_bytes``, ``n_removed``, ``n_spans`` (gaps) and ``kept``, the remaining bytes, which need
-    not be valid UTF-8.  Stretches are equal if their 64-bit hashes are.  A
+    not be valid UTF-8.  Hashes only select what is compared; equality is that of the bytes.  A
     null text is empty.  A row without ``doc_id`` stays whole and repeats
     nothing; rows that share an id count as one document.
     """

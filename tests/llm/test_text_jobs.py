@@ -100,15 +100,31 @@ def test_repeated_bytes_go_and_first_ones_stay(docs, rows, empty):
     assert suffixes.without_repeated_text(empty).count() == 0
 
 
-def test_suffix_levels_find_every_earlier_suffix():
+def test_suffix_levels_find_every_earlier_suffix(monkeypatch):
     import numpy as np
 
-    values, family, seen = np.random.default_rng(3).integers(0, 500, 3000).astype(np.uint64), suffixes.SuffixArrays(), set()
+    monkeypatch.setattr(suffixes, "PART", 32)
+    text = np.random.default_rng(3).integers(0, 3, 3005).astype(np.uint8)  # zero bytes included
+    family, seen = suffixes.SuffixArrays(text, 6), set()
     for i in range(0, 3000, 70):
-        for value, later in zip(values[i : i + 70].tolist(), family.add(values[i : i + 70]), strict=True):
-            assert later == (value in seen)
-            seen.add(value)
+        places = np.arange(i, min(i + 70, 3000))
+        for place, later in zip(places.tolist(), family.add(places), strict=True):
+            own = text[place : place + 6].tobytes()
+            assert later == (own in seen)
+            seen.add(own)
     assert sum(map(len, family.levels)) == len(seen)
+    for level in family.levels:
+        own = [text[place : place + 6].tobytes() for place in level]
+        assert own == sorted(own)
+
+
+def test_copies_with_equal_hashes_are_told_apart(monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(suffixes, "POWERS", np.zeros_like(suffixes.POWERS))  # all texts of a size hash alike
+    text = np.frombuffer(b"abcdabcdabce", np.uint8)
+    later = suffixes.later_copies(np.array([1, 2, 3]), np.zeros(3, int), np.ones(3, int), text, 4)
+    assert later.tolist() == [False, True, False]
 
 
 def test_simhash_components_match_all_pairs(docs, rows, empty):
