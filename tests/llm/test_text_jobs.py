@@ -398,6 +398,12 @@ def test_unigram_scores_are_exact_and_the_model_normalised(docs, rows, known, mo
     assert math.isclose(sum(chances), 1, rel_tol=1e-4)
 
 
+def test_few_enough_words_are_frequent(spark):
+    counts = spark.createDataFrame([(str(i), n) for i, n in enumerate([900, 70, 70, 9, 3, 3, 3, 1, 1])], "word string, n long")
+    found = [language_model.least_frequent(counts, most) for most in (0, 1, 2, 3, 6, 7, 100)]
+    assert found == [2**63 - 1, 900, 900, 70, 9, 3, 1]
+
+
 def test_license_notices(spark, docs):
     # Made-up texts around real notices.
     texts = [
