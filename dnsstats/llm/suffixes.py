@@ -42,7 +42,7 @@ BLOCK = 1 << 20  # bytes hashed at a time
 POWERS = np.cumprod(np.full(BLOCK, FACTOR)) * INVERSE
 INVERSE_POWERS = np.cumprod(np.full(BLOCK, INVERSE)) * FACTOR
 HIGHEST = np.uint64(2**64 - 1)
-BATCH, PART = 1 << 18, 1 << 16  # suffixes entered at a time; suffixes of a level compared at a time
+BATCH, PART = 1 << 17, 1 << 13  # suffixes entered at a time; suffixes of a level compared at a time
 BYTES_PER_TABLE = 2_000_000  # bytes of text whose entries a task packs together
 STRETCHES = PLACES + ", text binary"
 STRETCH_ROW = ROW.append(pa.field("text", pa.binary()))
