@@ -265,13 +265,21 @@ def train(others: list[str], steps: int = 150, rate: float = 20.0, penalty: floa
 
 def sampled_paragraphs(docs: DataFrame, n: int) -> list[str]:
     """The beginning of one paragraph of each of at most ``n`` documents, chosen by a hash of id and text."""
-    lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.trim(line)) > 0)
-    chosen = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)).alias("draw"), "text").where("text is not null")
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)).alias("draw")
     # The limit lets about twice as many rows pass as are wanted, however many there are.
     limit = int(2**40 * min(1.0, 2 * n / max(1, docs.count())))
-    chosen = chosen.where(F.col("draw") < limit).select("draw", lines.alias("lines")).where(F.size("lines") > 0)
-    one = F.get("lines", F.pmod("draw", F.size("lines")).cast("int"))
-    rows = chosen.select("draw", F.substring(one, 1, 2000).alias("line")).orderBy("draw", "line").limit(n).collect()
+
+    def one_line(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            rows = []
+            for draw, text in zip(batch["draw"].to_pylist(), batch["text"], strict=True):
+                lines = [line for line in text.as_py().split("\n") if line.strip()]
+                if lines:
+                    rows.append({"draw": draw, "line": lines[draw % len(lines)][:2000]})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("draw", pa.int64()), ("line", pa.string())]))
+
+    chosen = docs.select(draw, "text").where((F.col("draw") < limit) & F.col("text").isNotNull())
+    rows = chosen.mapInArrow(one_line, "draw long, line string").orderBy("draw", "line").limit(n).collect()
     return [row["line"] for row in rows]
 
 
