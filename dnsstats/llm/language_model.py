@@ -1,11 +1,13 @@
 """Scoring texts with a log-bilinear neural language model.
 
-The model predicts the class of the next token from a weighted sum of vectors
-of the tokens before it, and the token from its class.  The most
-frequent words are classes of their own; other words share a class with words
-of the same ending.  Every partition of the training documents trains the
-vectors by noise-contrastive estimation, and the results are averaged.  Token
-and class counts are exact and cover all training documents.
+The model weighs vectors of the tokens before a token into one vector, which
+decides at each fork of a binary tree of all words which way the next word
+lies.  Frequent words have short paths (a Huffman tree), so a token costs
+some ten forks, however many words there are.  Every word that occurs often
+enough to learn from has a vector and a leaf of its own; rarer words share
+those of words that end alike.  Parts of the training documents are learned
+from side by side, and the results are averaged.  Token counts are exact and
+cover all training documents.
 """
 
 from __future__ import annotations
@@ -24,12 +26,12 @@ from pyspark.sql import functions as F
 from dnsstats.llm.tables import saved
 
 END = b"\n"  # the token after the last word; no word holds a line break
-OWN, ENDINGS = 128, 128  # classes of a single word; classes of words that end alike
-CLASSES = OWN + ENDINGS
+LEAST_SEEN = 20  # a word needs so many training tokens for a vector of its own
+CLASSES = 128  # classes of rarer words that end alike
 CONTEXT, SIZE = 4, 16  # tokens looked back; numbers in a vector
-SHAPES = {"context": (CLASSES + 1, SIZE), "target": (CLASSES, SIZE), "bias": (CLASSES,), "weights": (CONTEXT, SIZE)}
-KNOWN_WORDS = 2**19  # at most so many frequent words, whose counts every task holds; others are looked up by a join
+KNOWN_WORDS = 2**19  # at most so many frequent words, which every task holds; others are looked up by a join
 UNSEEN = 0.1  # added to every count
+BATCH = 2048  # tokens handled at once
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -83,153 +85,214 @@ def least_frequent(counts: DataFrame, most: int) -> int:
     return least
 
 
-class Classes(dict):
-    """The class of each word; ``own`` lists the words with a class of their own."""
-
-    def __init__(self, own: list[bytes]):
-        super().__init__()
-        self.own = {word: i for i, word in enumerate(own)}
+class Places(dict):
+    """The place of each known word; other words get -1 less the class of their ending."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 200_000:
-            self.clear()
-        value = self[word] = self.own[word] if word in self.own else OWN + zlib.crc32(word[-2:]) % ENDINGS
-        return value
+        return -1 - zlib.crc32(word[-2:]) % CLASSES
+
+
+def tree(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The Huffman tree of leaves with these shares.
+
+    Leaves have the numbers 0 to n - 1, forks n + 1 to 2n - 1.  Returns the
+    fork above each, the side it lies on (1 or -1), the number of forks above
+    each leaf, and each fork's log-odds of side 1.
+    """
+    n = len(shares)
+    order = np.argsort(shares, kind="stable")
+    weights = [*shares[order].tolist(), 0.0]
+    names = [*order.tolist(), n]
+    above, side, odds = np.zeros(2 * n, np.int64), np.ones(2 * n, np.float32), np.zeros(2 * n, np.float32)
+    leaf, fork = 0, n + 1  # the lightest leaf and fork without a fork above
+    for new in range(n + 1, 2 * n):
+        pair = []
+        for _ in range(2):
+            if leaf < n and (fork >= new or weights[leaf] <= weights[fork]):
+                pair.append(leaf)
+                leaf += 1
+            else:
+                pair.append(fork)
+                fork += 1
+        a, b = pair
+        weights.append(weights[a] + weights[b])
+        names.append(new)
+        above[names[a]] = above[names[b]] = new
+        side[names[a]] = -1
+        odds[new] = np.log(weights[b] / weights[a])
+    depth = np.zeros(2 * n, np.int16)
+    for at in range(2 * n - 2, n, -1):
+        depth[at] = depth[above[at]] + 1
+    return above, side, depth[above[:n]] + (n > 1), odds
 
 
 @dataclass
 class Model:
-    """The trained vectors; a token's vector before the text starts is the last of ``context``."""
+    """The tree of words and one row of ``numbers`` for each leaf, the start of a text, each fork and each place looked back.
+
+    A leaf's row is its word's vector among the tokens before another; the
+    last number of a fork's row is its own tendency.
+    """
 
-    context: np.ndarray
-    target: np.ndarray
-    bias: np.ndarray
-    weights: np.ndarray
+    above: np.ndarray
+    side: np.ndarray
+    depth: np.ndarray
+    numbers: np.ndarray
 
     @classmethod
-    def unpack(cls, numbers: np.ndarray) -> Model:
-        parts, start = {}, 0
-        for name, shape in SHAPES.items():
-            parts[name] = numbers[start : start + int(np.prod(shape))].reshape(shape).astype(np.float32)
-            start += int(np.prod(shape))
-        return cls(**parts)
-
-    def pack(self) -> np.ndarray:
-        return np.concatenate([getattr(self, name).ravel() for name in SHAPES])
-
-    def log_probabilities(self, ids: np.ndarray) -> np.ndarray:
-        """The natural log-probability of each class of a text, normalised over all classes."""
-        found, before = np.empty(len(ids), np.float32), earlier(ids)
-        weighted = self.context * self.weights[:, None]
-        for at in range(0, len(ids), 1024):
-            own = ids[at : at + 1024]
-            vectors = sum(weighted[j][before[j, at : at + 1024]] for j in range(CONTEXT))
-            scores = vectors @ self.target.T
-            scores += self.bias
-            chosen = scores[np.arange(len(own)), own]
-            total = np.exp(scores).sum(axis=1)
-            if not (np.isfinite(total) & (total > 0)).all():  # out of range: shift each row by its highest score
-                top = scores.max(axis=1)
-                chosen, total = chosen - top, np.exp(scores - top[:, None]).sum(axis=1)
-            found[at : at + 1024] = chosen - np.log(total)
+    def unpack(cls, parts: tuple[np.ndarray, ...]) -> Model:
+        *fixed, numbers = parts
+        return cls(*fixed, numbers.copy())
+
+    def by_depth(self, ids: np.ndarray) -> np.ndarray:
+        return np.argsort(-self.depth[ids], kind="stable")
+
+    def forks(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The forks above leaves, upwards, with the leaf's side; ``ids`` come deepest first, and the last end first."""
+        deeper = len(ids) - np.cumsum(np.bincount(self.depth[ids]))
+        at = ids
+        for n in deeper.tolist():
+            if not n:
+                return
+            at = at[:n]
+            side, at = self.side.take(at), self.above.take(at)
+            yield at, side
+
+    def inputs(self, before: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """The vectors of the tokens before each token, and their weighted sum with a 1 for the fork's own tendency."""
+        vectors = [self.numbers.take(rows, axis=0) for rows in before]
+        total = sum(v * w for v, w in zip(vectors, self.numbers[-CONTEXT:], strict=True))
+        total[:, SIZE] = 1
+        return vectors, total
+
+    def log_probabilities(self, ids: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+        """The natural log-probability of each token's leaf; those of all leaves add up to one."""
+        found = np.zeros(len(ids), np.float32)
+        before = earlier(ids, np.arange(len(ids)), len(self.depth)) if before is None else before
+        for at in range(0, len(ids), BATCH):
+            order = at + self.by_depth(ids[at : at + BATCH])
+            _, vectors = self.inputs(before[:, order])
+            total = np.zeros(len(order), np.float32)
+            for forks, side in self.forks(ids[order]):
+                n = len(forks)
+                score = side * np.einsum("nd,nd->n", vectors[:n], self.numbers.take(forks, axis=0))
+                total[:n] -= np.log1p(np.exp(-np.maximum(score, -80)))
+            found[order] = total
         return found
 
 
-def earlier(ids: np.ndarray) -> np.ndarray:
-    """For each token the classes of the ``CONTEXT`` tokens before it, nearest first."""
-    padded = np.concatenate((np.full(CONTEXT, CLASSES), ids))
-    return np.stack([padded[CONTEXT - j : len(padded) - j] for j in range(1, CONTEXT + 1)])
+def earlier(ids: np.ndarray, position: np.ndarray, start: int) -> np.ndarray:
+    """For each token the ``CONTEXT`` tokens before it in its text, nearest first; ``start`` stands before a text."""
+    found = np.full((CONTEXT, len(ids)), start, ids.dtype)
+    for j in range(1, CONTEXT + 1):
+        found[j - 1, j:] = np.where(position[j:] >= j, ids[:-j], start)
+    return found
 
 
-def start_model(shares: np.ndarray) -> np.ndarray:
-    """A model that predicts each class by its share of all tokens."""
-    random = np.random.default_rng(7)
-    return Model(
-        random.normal(0, 0.1, SHAPES["context"]),
-        random.normal(0, 0.1, SHAPES["target"]),
-        np.log(shares),
-        np.full(SHAPES["weights"], 1 / CONTEXT),
-    ).pack()
+def start_model(shares: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A model that predicts each leaf by its share of all tokens."""
+    *fixed, odds = tree(shares)
+    n = len(shares)
+    numbers = np.zeros((2 * n + CONTEXT, SIZE + 1), np.float32)
+    numbers[: n + 1, :SIZE] = np.random.default_rng(7).normal(0, 0.1, (n + 1, SIZE))
+    numbers[n + 1 : 2 * n, SIZE] = odds[n + 1 :]
+    numbers[2 * n :] = 1 / CONTEXT
+    return *fixed, numbers
 
 
 class Trainer:
-    """Noise-contrastive estimation with per-parameter step sizes (AdaGrad)."""
+    """Gradient steps with per-parameter step sizes (AdaGrad)."""
 
-    def __init__(self, numbers: np.ndarray, shares: np.ndarray, noise: int = 32, rate: float = 0.1):
-        self.model, self.shares, self.noise, self.rate = Model.unpack(numbers), shares, noise, rate
-        self.log_noise = np.log(noise * shares).astype(np.float32)
-        self.squares = {name: np.full(shape, 1e-3, np.float32) for name, shape in SHAPES.items()}
-        self.random = np.random.default_rng(11)
+    def __init__(self, parts: tuple[np.ndarray, ...], rate: float = 0.1):
+        self.model, self.rate = Model.unpack(parts), rate
+        rows = len(self.model.numbers)
+        self.squares = np.full(self.model.numbers.shape, 1e-3, np.float32)
+        self.uses = np.zeros(rows)  # tokens that each row learned from
+        self.place, self.used = np.zeros(rows, np.int64), np.zeros(rows, bool)
 
     def learn(self, before: np.ndarray, ids: np.ndarray) -> None:
-        """One step: tell the true next classes from a shared sample of noise classes."""
-        m, n = self.model, len(ids)
-        wrong = self.random.choice(CLASSES, self.noise, p=self.shares)
-        vectors = m.context[before]
-        guess = np.einsum("jbd,jd->bd", vectors, m.weights)
-        right = 1 - sigmoid((guess * m.target[ids]).sum(axis=1) + m.bias[ids] - self.log_noise[ids])
-        false = -sigmoid(guess @ m.target[wrong].T + m.bias[wrong] - self.log_noise[wrong])
-        up = right[:, None] * m.target[ids] + false @ m.target[wrong]
-        steps = {
-            "target": added(ids, right[:, None] * guess, CLASSES),
-            "bias": np.bincount(ids, right, CLASSES),
-            "context": sum(added(before[j], up * m.weights[j], CLASSES + 1) for j in range(CONTEXT)),
-            "weights": np.einsum("jbd,bd->jd", vectors, up),
-        }
-        np.add.at(steps["target"], wrong, false.T @ guess)
-        np.add.at(steps["bias"], wrong, false.sum(axis=0))
-        for name, step in steps.items():
-            step = step / n
-            self.squares[name] += step * step
-            setattr(m, name, (getattr(m, name) + self.rate * step / np.sqrt(self.squares[name])).astype(np.float32))
-
-
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-
-
-def added(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """``values`` summed by row number into an array of ``n`` rows."""
-    places = (rows[:, None] * SIZE + np.arange(SIZE)).ravel()
-    return np.bincount(places, values.ravel(), n * SIZE).reshape(n, SIZE)
-
-
-def train(docs: DataFrame, own: list[bytes], shares: np.ndarray, rounds: int = 1) -> np.ndarray:
-    """The vectors, trained on all documents, one pass in each round.
-
-    Each partition starts from the same numbers and trains on its own
-    documents; Spark averages the results, weighted by tokens.
+        """One step towards the sides on which the true next words lie."""
+        m = self.model
+        order = m.by_depth(ids)
+        ids, before = ids[order], before[:, order]
+        vectors, total = m.inputs(before)
+        up, rows, steps = np.zeros_like(total), [*before], []
+        for forks, side in m.forks(ids):
+            n = len(forks)
+            there = m.numbers.take(forks, axis=0)
+            score = side * np.einsum("nd,nd->n", total[:n], there)
+            miss = (side / (1 + np.exp(np.clip(score, -30, 30))))[:, None]
+            there *= miss
+            up[:n] += there
+            rows.append(forks)
+            steps.append(total[:n] * miss)
+        up[:, SIZE] = 0
+        weights = m.numbers[-CONTEXT:].copy()
+        self.move(np.concatenate(rows), np.concatenate([*(up * w for w in weights), *steps]))
+        last = np.arange(len(m.numbers) - CONTEXT, len(m.numbers))
+        self.move(last, np.stack([np.einsum("nd,nd->d", v, up) for v in vectors]) / len(ids))
+
+    def move(self, rows: np.ndarray, steps: np.ndarray) -> None:
+        """Adds up the steps of each row and moves it."""
+        self.used[rows] = True
+        hit = np.flatnonzero(self.used)
+        self.used[hit] = False
+        self.place[hit] = np.arange(len(hit))
+        places = self.place.take(rows)
+        columns = steps.T.astype(np.float64, order="C")
+        step = np.stack([np.bincount(places, column, len(hit)) for column in columns], axis=1).astype(np.float32)
+        self.uses[hit] += np.bincount(places, minlength=len(hit))
+        squares = self.squares.take(hit, axis=0) + step * step
+        self.squares[hit] = squares
+        self.model.numbers[hit] += self.rate * step / np.sqrt(squares)
+
+
+def pieces(batch: pa.RecordBatch, start: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The leaves of whole texts, some at a time: the tokens, those before each, and where each text begins."""
+    texts, size = [], 0
+    for i, text in enumerate(batch["leaves"]):
+        texts.append(np.frombuffer(text.as_buffer(), np.int32))
+        size += len(texts[-1])
+        if size >= 16 * BATCH or i == batch.num_rows - 1:
+            sizes = np.array([len(text) for text in texts])
+            begins = np.cumsum(sizes) - sizes
+            ids = np.concatenate(texts)
+            yield ids, earlier(ids, np.arange(size) - np.repeat(begins, sizes), start), begins
+            texts, size = [], 0
+
+
+def train(coded: DataFrame, parts: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    """The model after one pass over all documents.
+
+    Each task starts from the same numbers and learns from its own documents;
+    Spark averages each row over the tasks, weighted by the tokens it learned
+    from.  There are about as many tasks as run at once, since more would only
+    learn less each.
     """
-    numbers = start_model(shares)
-
-    for _ in range(rounds):
-
-        def batches(source: Iterable[pa.RecordBatch], numbers: np.ndarray = numbers) -> Iterator[pa.RecordBatch]:
-            trainer, classes, seen = Trainer(numbers, shares), Classes(own), 0
-            held: list[np.ndarray] = []
-            for batch in source:
-                for text in batch["text"]:
-                    words = tokens(text.as_py())
-                    ids = np.fromiter(map(classes.__getitem__, words), np.int64, len(words))
-                    held.append(np.vstack((earlier(ids), ids)))
-                    seen += len(ids)
-                    if sum(x.shape[1] for x in held) >= 4096 or len(ids) >= 4096:
-                        both = np.hstack(held)
-                        for at in range(0, both.shape[1], 1024):
-                            trainer.learn(both[:-1, at : at + 1024], both[-1, at : at + 1024])
-                        held = []
-            if held:
-                both = np.hstack(held)
-                trainer.learn(both[:-1], both[-1])
-            if seen:
-                yield pa.RecordBatch.from_pylist([{"numbers": trainer.model.pack().tolist(), "seen": seen}])
-
-        trained = docs.select("text").mapInArrow(batches, "numbers array<double>, seen long")
-        each = trained.select("seen", F.posexplode("numbers").alias("place", "number"))
-        mean = each.groupBy("place").agg((F.sum(F.col("number") * F.col("seen")) / F.sum("seen")).alias("mean"))
-        found = sorted((row["place"], row["mean"]) for row in mean.collect())  # one row per model parameter
-        numbers = np.array([mean for _, mean in found]) if found else numbers
-    return numbers
+    context = coded.sparkSession.sparkContext
+    start = context.broadcast(parts)
+    names = [f"x{i}" for i in range(SIZE + 1)]
+
+    def batches(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer = Trainer(start.value)
+        for batch in source:
+            for ids, before, _ in pieces(batch, len(trainer.model.depth)):
+                for at in range(0, len(ids), BATCH):
+                    trainer.learn(before[:, at : at + BATCH], ids[at : at + BATCH])
+        moved = np.flatnonzero(trainer.uses)
+        for at in range(0, len(moved), 10_000):
+            rows = moved[at : at + 10_000]
+            columns = [rows, trainer.uses[rows], *trainer.model.numbers[rows].T]
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(x)) for x in columns], ["row", "uses", *names])
+
+    tasks = coded.select("leaves").coalesce(2 * context.defaultParallelism)
+    trained = tasks.mapInArrow(batches, "row long, uses double, " + ", ".join(f"{x} float" for x in names))
+    means = [(F.sum(F.col(x) * F.col("uses")) / F.sum("uses")).cast("float").alias(x) for x in names]
+    found = trained.groupBy("row").agg(*means).toArrow()
+    *fixed, numbers = parts
+    numbers = numbers.copy()
+    numbers[found["row"].to_numpy()] = np.stack([found[x].to_numpy() for x in names], axis=1)
+    return *fixed, numbers
 
 
 def scored(docs: DataFrame) -> DataFrame:
@@ -241,59 +304,71 @@ def scored(docs: DataFrame) -> DataFrame:
     ``held_out`` take no part in training.  Null and empty texts are the end token alone; a null id trains.
     """
     rows = as_bytes(docs)
-    training = rows.where(~held_out(F.col("doc_id")))
-    counts = saved(count_tokens(training), "token-counts")
+    counts = saved(count_tokens(rows.where(~held_out(F.col("doc_id")))), "token-counts")
     total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word")
-    own = [END, *(bytes(row["word"]) for row in top.limit(OWN - 1).collect())]
-    group = F.when(F.col("word").isin(own), F.lit(None)).otherwise(F.crc32(F.substring("word", -2, 2)) % ENDINGS)
+    least = least_frequent(counts, KNOWN_WORDS)
+    ending = (F.crc32(F.substring("word", -2, 2)) % CLASSES).cast("int").alias("ending")
+    table = counts.where(F.col("n") >= least).select("word", "n", ending).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    known, seen = Places(zip(table["word"].to_pylist(), range(len(table)), strict=True)), table["n"].to_numpy()
+    own = int((seen >= LEAST_SEEN).sum())
+    leaves = np.concatenate((np.arange(own), own + table["ending"].to_numpy()[own:])).astype(np.int32)
     sizes = np.zeros((2, CLASSES))
-    for row in counts.groupBy(group.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
-        if row["ending"] is not None:
-            sizes[:, OWN + row["ending"]] = row["n"], row["v"]
-    frequent = (F.col("n") >= least_frequent(counts, KNOWN_WORDS)) | F.col("word").isin(own)
-    table = counts.where(frequent).toArrow()
-    known = dict(zip(table["word"].to_pylist(), table["n"].to_pylist(), strict=True))
-    sizes[0, :OWN] = [known.get(word, 0) for word in own] + [0] * (OWN - len(own))
-    shares = (sizes[0] + 1) / (sizes[0] + 1).sum()
+    for row in counts.where(F.col("n") < max(least, LEAST_SEEN)).groupBy(ending).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
+        sizes[:, row["ending"]] = row["n"], row["v"]
     # log10 of what a class's words share: count plus UNSEEN each, and one place for unseen words.
     within = np.log10(sizes[0] + UNSEEN * (sizes[1] + 1))
-    numbers = train(training, own, shares)
-    context = docs.sparkSession.sparkContext.broadcast((known, own, within, numbers))
     base = float(np.log10(total + UNSEEN * (different + 1)))
+    words = docs.sparkSession.sparkContext.broadcast((known, seen, leaves, within))
 
-    def batches(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, own, within, numbers = context.value
-        model, classes = Model.unpack(numbers), Classes(own)
+    def code(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, seen, leaves, within = words.value
+        own = int((seen >= LEAST_SEEN).sum())
+        logs = np.log10(seen + UNSEEN)
         for batch in source:
-            columns: dict[str, list] = {name: [] for name in PARTS.names[1:]}
+            columns: dict[str, list] = {name: [] for name in CODED.names[1:]}
             for text in batch["text"]:
-                words = tokens(text.as_py())
-                ids = np.fromiter(map(classes.__getitem__, words), np.int64, len(words))
-                seen = np.fromiter((known.get(word, 0) for word in words), np.float64, len(words))
-                found = np.log10(seen[seen > 0] + UNSEEN).sum()
-                alone = ids < OWN
-                inside = np.log10(seen[(seen > 0) & ~alone] + UNSEEN).sum() - within[ids[~alone]].sum()
-                columns["n_tokens"].append(len(words))
-                columns["n_known"].append(int((seen > 0).sum()))
-                columns["base_score"].append(found - base * len(words))
-                columns["score"].append(float(model.log_probabilities(ids).sum(dtype=np.float64)) / np.log(10) + inside)
-                rare = [words[i] for i in np.flatnonzero(seen == 0).tolist()]
-                columns["rare"].append([xxhash.xxh3_64_intdigest(word) - 2**63 for word in rare])
+                found = tokens(text.as_py())
+                places = np.fromiter(map(known.__getitem__, found), np.int32, len(found))
+                rare = places < 0
+                ids = own - 1 - places
+                ids[~rare] = leaves[places[~rare]]
+                shared = ids >= own
+                columns["n_tokens"].append(len(found))
+                columns["n_known"].append(int((~rare).sum()))
+                columns["base_score"].append(logs[places[~rare]].sum() - base * len(found))
+                columns["inside"].append(logs[places[shared & ~rare]].sum() - within[ids[shared] - own].sum())
+                columns["rare"].append([xxhash.xxh3_64_intdigest(found[i]) - 2**63 for i in np.flatnonzero(rare).tolist()])
+                columns["leaves"].append(ids.tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(columns[f.name], f.type) for f in list(PARTS)[1:])], schema=PARTS
+                [batch["doc_id"], *(pa.array(columns[f.name], f.type) for f in list(CODED)[1:])], schema=CODED
             )
 
-    parts = saved(
-        rows.mapInArrow(
-            batches, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-        ).withColumn("row", F.monotonically_increasing_id()),
-        "text-scores",
+    coded = rows.mapInArrow(
+        code, "doc_id long, n_tokens long, n_known long, base_score double, inside double, rare array<long>, leaves binary"
+    )
+    coded = saved(coded.withColumn("row", F.monotonically_increasing_id()), "coded-texts")
+    shares = np.concatenate((seen[:own], sizes[0])) + 1
+    trained = train(coded.where(~held_out(F.col("doc_id"))), start_model(shares / shares.sum()))
+    model = docs.sparkSession.sparkContext.broadcast(trained)
+
+    def score(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Model.unpack(model.value)
+        for batch in source:
+            found = [
+                np.add.reduceat(own.log_probabilities(ids, before), begins, dtype=np.float64) / np.log(10)
+                for ids, before, begins in pieces(batch, len(own.depth))
+            ]
+            if found:
+                scores = pa.array(np.concatenate(found) + batch["inside"].to_numpy())
+                kept = ["row", "doc_id", "n_tokens", "n_known", "base_score"]
+                yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), scores], [*kept, "score"])
+
+    parts = coded.drop("rare").mapInArrow(
+        score, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
-    others = parts.select("row", F.explode("rare").alias("word"))
-    if different > len(known):
-        seen = hashed_counts(counts.where(~frequent))
-        others = others.join(saved(seen, "rare-word-counts"), "word", "left")
+    others = coded.select("row", F.explode("rare").alias("word"))
+    if different > len(seen):
+        others = others.join(saved(hashed_counts(counts.where(F.col("n") < least)), "rare-word-counts"), "word", "left")
     else:
         others = others.withColumn("n", F.lit(None).cast("long"))
     others = others.groupBy("row").agg(
@@ -311,14 +386,15 @@ def scored(docs: DataFrame) -> DataFrame:
     )
 
 
-PARTS = pa.schema(
+CODED = pa.schema(
     [
         ("doc_id", pa.int64()),
         ("n_tokens", pa.int64()),
         ("n_known", pa.int64()),
         ("base_score", pa.float64()),
-        ("score", pa.float64()),
+        ("inside", pa.float64()),
         ("rare", pa.list_(pa.int64())),
+        ("leaves", pa.binary()),
     ]
 )
 

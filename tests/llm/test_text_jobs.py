@@ -398,6 +398,19 @@ def test_unigram_scores_are_exact_and_the_model_normalised(docs, rows, known, mo
     assert math.isclose(sum(chances), 1, rel_tol=1e-4)
 
 
+def test_the_model_learns_which_rare_words_follow_each_other(spark):
+    # Made-up words in fixed pairs, all with one ending; each is about 1 in 1,200 tokens.
+    import random
+
+    pick = random.Random(1)
+    texts = [[pick.randrange(600) for _ in range(100)] for _ in range(1200)]
+    rows = [(i, " ".join(f"a{x}xx b{x}xx" for x in text)) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = [r for r in language_model.scored(docs).collect() if r["held_out"]]
+    gain = sum(r["score"] - r["base_score"] for r in found) / sum(r["n_tokens"] for r in found)
+    assert found and gain > 1  # all words end alike, so endings tell nothing
+
+
 def test_few_enough_words_are_frequent(spark):
     counts = spark.createDataFrame([(str(i), n) for i, n in enumerate([900, 70, 70, 9, 3, 3, 3, 1, 1])], "word string, n long")
     found = [language_model.least_frequent(counts, most) for most in (0, 1, 2, 3, 6, 7, 100)]
