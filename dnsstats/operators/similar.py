@@ -22,7 +22,7 @@ def similar_clients(
 
     Clients are compared only if they agree in one of ``BANDS`` bands of
     min-hashes.  At a similarity of one half 997 of 1000 pairs do, and more of
-    those more alike.  The pairs found are then counted exactly.
+    those more alike.  Their domains are then counted exactly.
     """
     pairs = written(lookups.where("client is not null and domain is not null").select("client", "domain").distinct(), "client-domains")
     everyone = pairs.agg(F.count_distinct("client")).first()[0]
@@ -30,19 +30,29 @@ def similar_clients(
     common = pairs.groupBy("domain").agg(F.count(F.lit(1)).alias("clients")).where(F.col("clients") > rare_share * everyone)
     held = written(pairs.join(written(common.select("domain"), "common-domains"), "domain", "left_anti"), "rare-domains")
 
+    numbers = written(held.select("domain").distinct().withColumn("number", F.monotonically_increasing_id()), "domain-numbers")
+
     hashes = [F.min(F.xxhash64(F.lit(i), "domain")).alias(f"h{i}") for i in range(BANDS * BAND_HASHES)]
-    signed = held.groupBy("client").agg(F.count(F.lit(1)).alias("size"), *hashes).where(F.col("size") >= least_domains)
+    signed = held.join(numbers, "domain").groupBy("client").agg(F.collect_list("number").alias("domains"), *hashes)
     bands = [F.xxhash64(F.lit(b), *[f"h{b * BAND_HASHES + i}" for i in range(BAND_HASHES)]) for b in range(BANDS)]
-    signed = written(signed.select("client", "size", F.explode(F.array(*bands)).alias("band")), "client-bands")
-    a, b = (signed.withColumnsRenamed({"client": f"client_{s}", "size": f"size_{s}"}) for s in "ab")
-    alike = a.join(b, "band").where("client_a < client_b").where(
-        F.least("size_a", "size_b") >= least_similarity * F.greatest("size_a", "size_b")
-    )
-    candidates = alike.select("client_a", "client_b", "size_a", "size_b").distinct()
-    shared = (
-        candidates.join(held.withColumnRenamed("client", "client_a"), "client_a")
-        .join(held.withColumnRenamed("client", "client_b"), ["client_b", "domain"])
-        .groupBy("client_a", "client_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"))
+    signed = signed.where(F.size("domains") >= least_domains).select("client", "domains", F.array_distinct(F.array(*bands)).alias("bands"))
+    return alike(written(signed, "client-bands"), least_similarity)
+
+
+def alike(signed: DataFrame, least_similarity: float) -> DataFrame:
+    """Pairs of clients that agree in one of their ``bands`` and whose ``domains`` overlap enough.
+
+    Each client brings its domains along to every band, so what is shuffled
+    grows with the clients' domains, not with the number of pairs that meet.
+    A pair is counted in the first band it agrees in.
+    """
+    each = signed.select("*", F.explode("bands").alias("band"))
+    a, b = (each.withColumnsRenamed({c: f"{c}_{s}" for c in signed.columns}) for s in "ab")
+    sizes = F.size("domains_a"), F.size("domains_b")
+    met = a.join(b.hint("merge"), "band").where("client_a < client_b").where(
+        F.least(*sizes) >= least_similarity * F.greatest(*sizes)
     )
-    similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
-    return shared.select("client_a", "client_b", "shared", similarity.alias("similarity")).where(F.col("similarity") >= least_similarity)
+    first = met.where(F.col("band") == F.array_intersect("bands_a", "bands_b")[0])
+    counted = first.select("client_a", "client_b", F.size(F.array_intersect("domains_a", "domains_b")).cast("long").alias("shared"), sum(sizes).alias("sizes"))
+    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
+    return counted.select("client_a", "client_b", "shared", similarity.alias("similarity")).where(F.col("similarity") >= least_similarity)

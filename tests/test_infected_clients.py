@@ -11,7 +11,7 @@ from dnsstats.functions import names as N
 from dnsstats.operators.aliases import alias_chains, alias_records
 from dnsstats.operators.generated import generated_domains
 from dnsstats.operators.lookups import lookup_times
-from dnsstats.operators.similar import similar_clients
+from dnsstats.operators.similar import alike, similar_clients
 from dnsstats.sources.tables import read_table
 from dnsstats.streaming.lookups import start_unanswered_lookups
 from dnsstats.streaming.packets import packet_stream
@@ -79,6 +79,15 @@ def test_similar_clients_against_all_pairs(spark):
     assert all(want[pair] == values for pair, values in got.items())
 
 
+def test_pairs_of_clients_are_counted_where_they_meet(spark):
+    """Only clients are shuffled, once on each side; the pairs, which can be far more, are not."""
+    rows = [(f"c{i}", [1, 2, 3, 10 + i % 2], [7, 8]) for i in range(5, 65)] + [("d", [1, 2, 9, 10, 11, 12], [8]), ("e", [1, 2, 3], [9])]
+    pairs = alike(spark.createDataFrame(rows, "client string, domains array<long>, bands array<long>"), 0.9)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(band") == plan.count("Exchange") == 2
+    assert pairs.count() == pairs.distinct().count() == 2 * (30 * 29 // 2)
+
+
 def test_unanswered_lookups_in_a_stream_that_is_restarted(spark, scratch):
     """Packets arrive in any order within a day, some twice; one clock runs ahead, one packet comes too late."""
     rng, rows = random.Random(8), []
