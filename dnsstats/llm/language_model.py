@@ -32,6 +32,7 @@ CONTEXT, SIZE = 4, 16  # tokens looked back; numbers in a vector
 KNOWN_WORDS = 2**19  # at most so many frequent words, which every task holds; others are looked up by a join
 UNSEEN = 0.1  # added to every count
 BATCH = 2048  # tokens handled at once
+CROWN = 64  # forks computed for all tokens at once; results do not depend on it
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -92,18 +93,18 @@ class Places(dict):
         return -1 - zlib.crc32(word[-2:]) % CLASSES
 
 
-def tree(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def tree(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The Huffman tree of leaves with these shares.
 
-    Leaves have the numbers 0 to n - 1, forks n + 1 to 2n - 1.  Returns the
-    fork above each, the side it lies on (1 or -1), the number of forks above
-    each leaf, and each fork's log-odds of side 1.
+    Leaves have the numbers 0 to n - 1, forks n + 1 to 2n - 1, the most
+    frequent last.  Returns the fork above each (2n above the last), the side
+    it lies on (1 or -1), and each fork's log-odds of side 1.
     """
     n = len(shares)
     order = np.argsort(shares, kind="stable")
     weights = [*shares[order].tolist(), 0.0]
     names = [*order.tolist(), n]
-    above, side, odds = np.zeros(2 * n, np.int64), np.ones(2 * n, np.float32), np.zeros(2 * n, np.float32)
+    above, side, odds = np.full(2 * n, 2 * n), np.ones(2 * n, np.float32), np.zeros(2 * n, np.float32)
     leaf, fork = 0, n + 1  # the lightest leaf and fork without a fork above
     for new in range(n + 1, 2 * n):
         pair = []
@@ -120,10 +121,30 @@ def tree(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         above[names[a]] = above[names[b]] = new
         side[names[a]] = -1
         odds[new] = np.log(weights[b] / weights[a])
-    depth = np.zeros(2 * n, np.int16)
-    for at in range(2 * n - 2, n, -1):
-        depth[at] = depth[above[at]] + 1
-    return above, side, depth[above[:n]] + (n > 1), odds
+    return above, side, odds
+
+
+def crown(above: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``CROWN`` most frequent forks, which nearly every path ends in.
+
+    Returns the number of forks between each leaf and the crown, the branch by
+    which it reaches the crown, and for each branch its side at every fork of
+    the crown (0 where it does not pass).
+    """
+    n = len(above) // 2
+    low = 2 * n - min(CROWN, n - 1)
+    at, depth = np.arange(n), np.zeros(n, np.int16)
+    while (below := above[at] < low).any():
+        at = np.where(below, above[at], at)
+        depth += below
+    at, branch = np.unique(at, return_inverse=True)
+    sides = np.zeros((len(at), 2 * n - low), np.float32)
+    rows = np.arange(len(at))
+    while len(rows := rows[above[at] < 2 * n]):
+        at = at[above[at] < 2 * n]
+        sides[rows, above[at] - low] = side[at]
+        at = above[at]
+    return depth, branch, sides
 
 
 @dataclass
@@ -131,12 +152,15 @@ class Model:
     """The tree of words and one row of ``numbers`` for each leaf, the start of a text, each fork and each place looked back.
 
     A leaf's row is its word's vector among the tokens before another; the
-    last number of a fork's row is its own tendency.
+    last number of a fork's row is its own tendency.  Forks of the crown are
+    computed for all tokens at once, as products of matrices.
     """
 
     above: np.ndarray
     side: np.ndarray
     depth: np.ndarray
+    branch: np.ndarray
+    sides: np.ndarray
     numbers: np.ndarray
 
     @classmethod
@@ -144,11 +168,16 @@ class Model:
         *fixed, numbers = parts
         return cls(*fixed, numbers.copy())
 
+    @property
+    def crown(self) -> np.ndarray:
+        end = len(self.above)
+        return self.numbers[end - self.sides.shape[1] : end]
+
     def by_depth(self, ids: np.ndarray) -> np.ndarray:
         return np.argsort(-self.depth[ids], kind="stable")
 
     def forks(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The forks above leaves, upwards, with the leaf's side; ``ids`` come deepest first, and the last end first."""
+        """The forks from leaves up to the crown, with the leaf's side; ``ids`` come deepest first, and the last end first."""
         deeper = len(ids) - np.cumsum(np.bincount(self.depth[ids]))
         at = ids
         for n in deeper.tolist():
@@ -158,46 +187,77 @@ class Model:
             side, at = self.side.take(at), self.above.take(at)
             yield at, side
 
-    def inputs(self, before: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """The vectors of the tokens before each token, and their weighted sum with a 1 for the fork's own tendency."""
-        vectors = [self.numbers.take(rows, axis=0) for rows in before]
-        total = sum(v * w for v, w in zip(vectors, self.numbers[-CONTEXT:], strict=True))
+    def inputs(self, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of a line of tokens, and for each but the first ``CONTEXT`` the weighted sum of those before it.
+
+        A 1 follows each sum, for the fork's own tendency.
+        """
+        vectors = self.numbers.take(line, axis=0)
+        total = sum(v * w for v, w in zip(looked_back(vectors), self.numbers[-CONTEXT:], strict=True))
         total[:, SIZE] = 1
         return vectors, total
 
-    def log_probabilities(self, ids: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+    def log_probabilities(self, ids: np.ndarray, begins: np.ndarray | None = None) -> np.ndarray:
         """The natural log-probability of each token's leaf; those of all leaves add up to one."""
         found = np.zeros(len(ids), np.float32)
-        before = earlier(ids, np.arange(len(ids)), len(self.depth)) if before is None else before
-        for at in range(0, len(ids), BATCH):
-            order = at + self.by_depth(ids[at : at + BATCH])
-            _, vectors = self.inputs(before[:, order])
-            total = np.zeros(len(order), np.float32)
-            for forks, side in self.forks(ids[order]):
+        passed = np.argsort(self.sides == 0, axis=1, kind="stable")[:, : np.count_nonzero(self.sides, axis=1).max()]
+        sides = np.take_along_axis(self.sides, passed, axis=1)
+        for at, line, places in lines(ids, np.zeros(1, int) if begins is None else begins, len(self.depth)):
+            own = ids[at : at + len(places)]
+            order = self.by_depth(own)
+            vectors = self.inputs(line)[1].take(places[order], axis=0)
+            branch = self.branch.take(own[order])
+            side = sides.take(branch, axis=0)
+            score = side * np.take_along_axis(vectors @ self.crown.T, passed.take(branch, axis=0), axis=1)
+            total = -np.einsum("nd,nd->n", np.log1p(np.exp(-np.maximum(score, -80))), np.abs(side))
+            for forks, side in self.forks(own[order]):
                 n = len(forks)
                 score = side * np.einsum("nd,nd->n", vectors[:n], self.numbers.take(forks, axis=0))
                 total[:n] -= np.log1p(np.exp(-np.maximum(score, -80)))
-            found[order] = total
+            found[at + order] = total
         return found
 
 
-def earlier(ids: np.ndarray, position: np.ndarray, start: int) -> np.ndarray:
-    """For each token the ``CONTEXT`` tokens before it in its text, nearest first; ``start`` stands before a text."""
-    found = np.full((CONTEXT, len(ids)), start, ids.dtype)
-    for j in range(1, CONTEXT + 1):
-        found[j - 1, j:] = np.where(position[j:] >= j, ids[:-j], start)
-    return found
+def looked_back(rows: np.ndarray) -> list[np.ndarray]:
+    """For all rows but the first ``CONTEXT``, the rows one before, two before and so on."""
+    return [rows[CONTEXT - j : len(rows) - j] for j in range(1, CONTEXT + 1)]
+
+
+def lines(ids: np.ndarray, begins: np.ndarray, start: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The tokens of texts, ``BATCH`` at a time, as lines in which ``CONTEXT`` times ``start`` stands before each text.
+
+    Yields the number of the first token, the line from ``CONTEXT`` places
+    before it, and where each token stands, counted from the first.
+    """
+    sizes = np.diff(begins, append=len(ids))
+    places = np.arange(len(ids)) + np.repeat(CONTEXT * np.arange(1, len(begins) + 1), sizes)
+    line = np.full(len(ids) + CONTEXT * len(begins), start, ids.dtype)
+    line[places] = ids
+    for at in range(0, len(ids), BATCH):
+        own = places[at : at + BATCH]
+        yield at, line[own[0] - CONTEXT : own[-1] + 1], own - own[0]
 
 
 def start_model(shares: np.ndarray) -> tuple[np.ndarray, ...]:
     """A model that predicts each leaf by its share of all tokens."""
-    *fixed, odds = tree(shares)
+    above, side, odds = tree(shares)
     n = len(shares)
     numbers = np.zeros((2 * n + CONTEXT, SIZE + 1), np.float32)
     numbers[: n + 1, :SIZE] = np.random.default_rng(7).normal(0, 0.1, (n + 1, SIZE))
     numbers[n + 1 : 2 * n, SIZE] = odds[n + 1 :]
     numbers[2 * n :] = 1 / CONTEXT
-    return *fixed, numbers
+    return above, side, *crown(above, side), numbers
+
+
+def wrong(scores: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """The chances that forks with these log-odds of side 1 give the other side, with the sign of the true one; 0 for side 0."""
+    scores *= 0.5
+    np.tanh(scores, out=scores)
+    scores *= sides
+    np.subtract(1, scores, out=scores)
+    scores *= sides
+    scores *= 0.5
+    return scores
 
 
 class Trainer:
@@ -208,56 +268,80 @@ class Trainer:
         rows = len(self.model.numbers)
         self.squares = np.full(self.model.numbers.shape, 1e-3, np.float32)
         self.uses = np.zeros(rows)  # tokens that each row learned from
-        self.place, self.used = np.zeros(rows, np.int64), np.zeros(rows, bool)
+        self.place = np.zeros(rows, np.int64)
 
-    def learn(self, before: np.ndarray, ids: np.ndarray) -> None:
-        """One step towards the sides on which the true next words lie."""
+    def learn(self, ids: np.ndarray, line: np.ndarray, places: np.ndarray) -> None:
+        """One step towards the sides on which the true next words lie; ``line`` and ``places`` are as from ``lines``."""
         m = self.model
         order = m.by_depth(ids)
-        ids, before = ids[order], before[:, order]
-        vectors, total = m.inputs(before)
-        up, rows, steps = np.zeros_like(total), [*before], []
+        ids, places = ids[order], places[order]
+        vectors, sums = m.inputs(line)
+        total = sums.take(places, axis=0)
+        sides = m.sides.take(m.branch.take(ids), axis=0)
+        miss = wrong(total @ m.crown.T, sides)
+        up, crown_steps = miss @ m.crown, miss.T @ total
+        rows, tokens, misses = [line], [order[:0]], [total[:0, 0]]
         for forks, side in m.forks(ids):
             n = len(forks)
             there = m.numbers.take(forks, axis=0)
-            score = side * np.einsum("nd,nd->n", total[:n], there)
-            miss = (side / (1 + np.exp(np.clip(score, -30, 30))))[:, None]
-            there *= miss
+            miss = wrong(np.einsum("nd,nd->n", total[:n], there), side)
+            there *= miss[:, None]
             up[:n] += there
             rows.append(forks)
-            steps.append(total[:n] * miss)
+            tokens.append(np.arange(n))
+            misses.append(miss)
         up[:, SIZE] = 0
-        weights = m.numbers[-CONTEXT:].copy()
-        self.move(np.concatenate(rows), np.concatenate([*(up * w for w in weights), *steps]))
-        last = np.arange(len(m.numbers) - CONTEXT, len(m.numbers))
-        self.move(last, np.stack([np.einsum("nd,nd->d", v, up) for v in vectors]) / len(ids))
-
-    def move(self, rows: np.ndarray, steps: np.ndarray) -> None:
-        """Adds up the steps of each row and moves it."""
-        self.used[rows] = True
-        hit = np.flatnonzero(self.used)
-        self.used[hit] = False
-        self.place[hit] = np.arange(len(hit))
+        ups, back = np.zeros_like(sums), np.zeros_like(vectors)
+        ups[places] = up
+        uses, real = np.zeros(len(line)), np.zeros(len(sums))
+        real[places] = 1
+        for rows_back, uses_back, weights in zip(looked_back(back), looked_back(uses), m.numbers[-CONTEXT:], strict=True):
+            rows_back += ups * weights
+            uses_back += real
+        weight_steps = np.stack([np.einsum("nd,nd->d", v, ups) for v in looked_back(vectors)]) / len(ids)
+        token, miss = np.concatenate(tokens), np.concatenate(misses, dtype=float)
+        columns = zip(back.T, total.astype(float).T.copy(), strict=True)
+        steps = (np.concatenate((b, t.take(token) * miss)) for b, t in columns)
+        self.add_up(np.concatenate(rows), steps, uses)
+        end = len(m.above)
+        self.move(np.arange(end - len(crown_steps), end), crown_steps, np.abs(sides).sum(axis=0))
+        self.move(np.arange(end, end + CONTEXT), weight_steps, 1)
+
+    def add_up(self, rows: np.ndarray, steps: Iterable[np.ndarray], uses: np.ndarray) -> None:
+        """Moves each row by the sum of its steps, given by column; steps beyond those in ``uses`` come from one token each."""
+        numbers = np.arange(len(rows))
+        self.place[rows] = numbers
+        hit = rows[self.place.take(rows) == numbers]  # each row once
+        self.place[hit] = numbers[: len(hit)]
         places = self.place.take(rows)
-        columns = steps.T.astype(np.float64, order="C")
-        step = np.stack([np.bincount(places, column, len(hit)) for column in columns], axis=1).astype(np.float32)
-        self.uses[hit] += np.bincount(places, minlength=len(hit))
-        squares = self.squares.take(hit, axis=0) + step * step
-        self.squares[hit] = squares
-        self.model.numbers[hit] += self.rate * step / np.sqrt(squares)
-
-
-def pieces(batch: pa.RecordBatch, start: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The leaves of whole texts, some at a time: the tokens, those before each, and where each text begins."""
+        step = np.empty((len(hit), SIZE + 1), np.float32)
+        for i, column in enumerate(steps):
+            step[:, i] = np.bincount(places, column, len(hit))
+        counts = np.ones(len(rows))
+        counts[: len(uses)] = uses
+        self.move(hit, step, np.bincount(places, counts, len(hit)))
+
+    def move(self, rows: np.ndarray, step: np.ndarray, uses: np.ndarray | int) -> None:
+        """Moves different rows by one step each."""
+        self.uses[rows] += uses
+        squares = self.squares.take(rows, axis=0)
+        squares += step * step
+        self.squares[rows] = squares
+        step *= self.rate
+        step /= np.sqrt(squares, out=squares)
+        step += self.model.numbers.take(rows, axis=0)
+        self.model.numbers[rows] = step
+
+
+def pieces(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The leaves of whole texts, some at a time: the tokens, and where each text begins."""
     texts, size = [], 0
     for i, text in enumerate(batch["leaves"]):
         texts.append(np.frombuffer(text.as_buffer(), np.int32))
         size += len(texts[-1])
         if size >= 16 * BATCH or i == batch.num_rows - 1:
             sizes = np.array([len(text) for text in texts])
-            begins = np.cumsum(sizes) - sizes
-            ids = np.concatenate(texts)
-            yield ids, earlier(ids, np.arange(size) - np.repeat(begins, sizes), start), begins
+            yield np.concatenate(texts), np.cumsum(sizes) - sizes
             texts, size = [], 0
 
 
@@ -276,9 +360,9 @@ def train(coded: DataFrame, parts: tuple[np.ndarray, ...]) -> tuple[np.ndarray,
     def batches(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = Trainer(start.value)
         for batch in source:
-            for ids, before, _ in pieces(batch, len(trainer.model.depth)):
-                for at in range(0, len(ids), BATCH):
-                    trainer.learn(before[:, at : at + BATCH], ids[at : at + BATCH])
+            for ids, begins in pieces(batch):
+                for at, line, places in lines(ids, begins, len(trainer.model.depth)):
+                    trainer.learn(ids[at : at + BATCH], line, places)
         moved = np.flatnonzero(trainer.uses)
         for at in range(0, len(moved), 10_000):
             rows = moved[at : at + 10_000]
@@ -323,25 +407,32 @@ def scored(docs: DataFrame) -> DataFrame:
     def code(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, seen, leaves, within = words.value
         own = int((seen >= LEAST_SEEN).sum())
-        logs = np.log10(seen + UNSEEN)
-        for batch in source:
-            columns: dict[str, list] = {name: [] for name in CODED.names[1:]}
+        # One place more, so that there is one to read when no word is known.
+        logs, leaves = np.append(np.log10(seen + UNSEEN), 0), np.append(leaves, np.int32(0))
+        for batch in (whole.slice(at, 256) for whole in source for at in range(0, whole.num_rows, 256)):
+            texts, rare = [], []
             for text in batch["text"]:
                 found = tokens(text.as_py())
-                places = np.fromiter(map(known.__getitem__, found), np.int32, len(found))
-                rare = places < 0
-                ids = own - 1 - places
-                ids[~rare] = leaves[places[~rare]]
-                shared = ids >= own
-                columns["n_tokens"].append(len(found))
-                columns["n_known"].append(int((~rare).sum()))
-                columns["base_score"].append(logs[places[~rare]].sum() - base * len(found))
-                columns["inside"].append(logs[places[shared & ~rare]].sum() - within[ids[shared] - own].sum())
-                columns["rare"].append([xxhash.xxh3_64_intdigest(found[i]) - 2**63 for i in np.flatnonzero(rare).tolist()])
-                columns["leaves"].append(ids.tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(columns[f.name], f.type) for f in list(CODED)[1:])], schema=CODED
-            )
+                texts.append(np.fromiter(map(known.__getitem__, found), np.int32, len(found)))
+                rare.append([xxhash.xxh3_64_intdigest(found[i]) - 2**63 for i in np.flatnonzero(texts[-1] < 0).tolist()])
+            sizes = np.array([len(text) for text in texts])
+            ends = np.cumsum(sizes)
+            begins = ends - sizes
+            places = np.concatenate(texts)
+            there = places >= 0
+            ids = np.where(there, leaves.take(places, mode="clip"), own - 1 - places)
+            log = np.where(there, logs.take(places, mode="clip"), 0)
+            inside = np.where(ids >= own, log - within.take(ids - own, mode="clip"), 0)
+            columns = {
+                "doc_id": batch["doc_id"],
+                "n_tokens": sizes,
+                "n_known": np.add.reduceat(there, begins, dtype=np.int64),
+                "base_score": np.add.reduceat(log, begins) - base * sizes,
+                "inside": np.add.reduceat(inside, begins),
+                "rare": rare,
+                "leaves": [ids[i:j].tobytes() for i, j in zip(begins.tolist(), ends.tolist(), strict=True)],
+            }
+            yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in CODED], schema=CODED)
 
     coded = rows.mapInArrow(
         code, "doc_id long, n_tokens long, n_known long, base_score double, inside double, rare array<long>, leaves binary"
@@ -355,8 +446,8 @@ def scored(docs: DataFrame) -> DataFrame:
         own = Model.unpack(model.value)
         for batch in source:
             found = [
-                np.add.reduceat(own.log_probabilities(ids, before), begins, dtype=np.float64) / np.log(10)
-                for ids, before, begins in pieces(batch, len(own.depth))
+                np.add.reduceat(own.log_probabilities(ids, begins), begins, dtype=np.float64) / np.log(10)
+                for ids, begins in pieces(batch)
             ]
             if found:
                 scores = pa.array(np.concatenate(found) + batch["inside"].to_numpy())

@@ -411,6 +411,50 @@ def test_the_model_learns_which_rare_words_follow_each_other(spark):
     assert found and gain > 1  # all words end alike, so endings tell nothing
 
 
+def test_a_training_step_adds_up_the_steps_of_its_tokens():
+    import numpy as np
+
+
+    shares = 1 / np.arange(1, 401)
+    shares /= shares.sum()
+    parts = language_model.start_model(shares)
+    above, side, depth = parts[:3]
+    assert shares @ depth < 3  # of some 7 forks a token, few are computed for it alone
+    texts = [np.random.default_rng(i).choice(400, size, p=shares) for i, size in enumerate((1, 2, 300, 7))]
+    ids, begins = np.concatenate(texts), np.array([0, 1, 3, 303])
+    trainer = language_model.Trainer(parts)
+    ((_, line, places),) = language_model.lines(ids, begins, 400)
+    trainer.learn(ids, line, places)
+
+    old = parts[-1].astype(float)
+    steps, uses = np.zeros_like(old), np.zeros(len(old))
+    chances = []
+    for text in texts:
+        for i, leaf in enumerate(text):
+            before = [text[i - j] if i >= j else 400 for j in range(1, 5)]
+            total = sum(old[b] * w for b, w in zip(before, old[-4:], strict=True))
+            total[-1] = 1
+            up, at, chance = np.zeros(len(total)), leaf, 0.0
+            while above[at] < 800:
+                fork = above[at]
+                right = 1 / (1 + math.exp(-side[at] * (total @ old[fork])))
+                chance += math.log(right)
+                up += side[at] * (1 - right) * old[fork]
+                steps[fork] += side[at] * (1 - right) * total
+                uses[fork] += 1
+                at = fork
+            up[-1] = 0
+            for j, b in enumerate(before):
+                steps[b] += up * old[800 + j]
+                steps[800 + j] += up * old[b] / len(ids)
+                uses[b] += 1
+            chances.append(chance)
+    uses[-4:] = 1
+    assert np.array_equal(trainer.uses, uses)
+    assert np.allclose(trainer.model.numbers, old + 0.1 * steps / np.sqrt(1e-3 + steps**2), atol=1e-5)
+    assert np.allclose(language_model.Model.unpack(parts).log_probabilities(ids, begins), chances, atol=1e-4)
+
+
 def test_few_enough_words_are_frequent(spark):
     counts = spark.createDataFrame([(str(i), n) for i, n in enumerate([900, 70, 70, 9, 3, 3, 3, 1, 1])], "word string, n long")
     found = [language_model.least_frequent(counts, most) for most in (0, 1, 2, 3, 6, 7, 100)]
